@@ -114,7 +114,9 @@ def poll_copies(
     """
     copies = F.broadcast(copies.select("target_table", "snapshot_at", "idx"))
     r = rows.join(copies, ["target_table", "snapshot_at"])
-    bounds = copy_bounds(rows.join(copies, ["target_table", "snapshot_at"], "left_semi"), copies, prior_watermarks, overlap_sec, floor)
+    # Rows without a key take no part in detection, nor in the watermark.
+    keyed_rows = rows.filter(F.col("row_pk").isNotNull()).join(copies, ["target_table", "snapshot_at"], "left_semi")
+    bounds = copy_bounds(keyed_rows, copies, prior_watermarks, overlap_sec, floor)
     small_bounds = F.broadcast(bounds.select("target_table", "idx", "bound"))
     at = F.broadcast(copies.select("target_table", "idx", F.col("snapshot_at").alias("_at")))
 

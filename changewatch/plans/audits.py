@@ -64,3 +64,78 @@ def fact_key_collisions_report(spark, data_dir):
 def fact_arrival_lateness_report(spark, data_dir):
     """How late fact rows land after their event time, per activity type."""
     return audit.fact_arrival_lateness(feed(spark, data_dir), FACT_FEED.ts_col, FACT_FEED.arrival_col, "acttype")
+
+
+# SQL statements of the same audits for DuckDB, used by tests.
+
+def _secs(a: str, b: str) -> str:
+    return f"CAST(epoch(date_trunc('second', {b})) - epoch(date_trunc('second', {a})) AS BIGINT)"
+
+
+KEY_PROFILE_SQL = """
+SELECT key_column, count(*) AS rows, count(*) FILTER (WHERE k IS NULL) AS null_keys, count(DISTINCT k) AS distinct_keys,
+       count(*) - count(*) FILTER (WHERE k IS NULL) - count(DISTINCT k) AS surplus_rows,
+       CASE WHEN count(k) > 0 THEN count(DISTINCT k) / count(k) END AS uniqueness_ratio
+FROM (SELECT 'activityeventkey' AS key_column, activityeventkey AS k FROM activity_fact
+      UNION ALL SELECT 'actid', actid FROM activity_fact) GROUP BY key_column"""
+KEY_INVERSION_RATE_SQL = """
+WITH r AS (SELECT 'activityeventkey' AS key_column, activityeventkey AS k, actdatetime AS t FROM activity_fact
+           WHERE activityeventkey IS NOT NULL AND actdatetime IS NOT NULL
+           UNION ALL SELECT 'actid', actid, actdatetime FROM activity_fact WHERE actid IS NOT NULL AND actdatetime IS NOT NULL),
+p AS (SELECT key_column, k, t, lag(k) OVER w AS pk, lag(t) OVER w AS pt FROM r
+      WINDOW w AS (PARTITION BY key_column ORDER BY t, k))
+SELECT key_column, greatest(count(*) - 1, 0) AS pairs, count(*) FILTER (WHERE k < pk AND t > pt) AS inversions,
+       CASE WHEN count(*) > 1 THEN (count(*) FILTER (WHERE k < pk AND t > pt)) / (count(*) - 1) END AS inversion_rate
+FROM p GROUP BY key_column"""
+SNAPSHOT_DRIFT_SQL = f"""
+WITH c AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at DESC) AS back
+           FROM (SELECT DISTINCT snapshot_at FROM skill_snapshots)),
+src AS (SELECT x.* FROM skill_snapshots x JOIN c USING (snapshot_at) WHERE back = 1),
+rep AS (SELECT x.* FROM skill_snapshots x JOIN c USING (snapshot_at) WHERE back = 4),
+sk AS (SELECT candskillid, max(lastupdateddate) AS ts FROM src WHERE candskillid IS NOT NULL GROUP BY 1),
+rk AS (SELECT candskillid, max(lastupdateddate) AS ts FROM rep WHERE candskillid IS NOT NULL GROUP BY 1)
+SELECT 'skill_snapshots' AS target_table,
+  (SELECT count(*) FROM sk WHERE candskillid NOT IN (SELECT candskillid FROM rk)) AS missing_keys,
+  (SELECT count(*) FROM rk WHERE candskillid NOT IN (SELECT candskillid FROM sk)) AS extra_keys,
+  (SELECT count(*) FROM sk JOIN rk USING (candskillid) WHERE rk.ts < sk.ts OR (rk.ts IS NULL AND sk.ts IS NOT NULL)) AS stale_keys,
+  {_secs('(SELECT max(lastupdateddate) FROM rep)', '(SELECT max(lastupdateddate) FROM src)')} AS max_ts_gap_sec"""
+LATE_FACT_MISSES_SQL = """
+WITH r AS (SELECT *, CASE WHEN date_trunc('hour', landed_at) = landed_at THEN landed_at
+                          ELSE date_trunc('hour', landed_at) + INTERVAL 1 HOUR END AS p FROM activity_fact)
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS rows_landed,
+       count(*) FILTER (WHERE actdatetime IS NULL) AS null_time_rows,
+       count(*) FILTER (WHERE actdatetime <= p - INTERVAL 24 HOUR) AS too_late_rows,
+       (count(*) FILTER (WHERE actdatetime <= p - INTERVAL 24 HOUR)) / count(*) AS late_share
+FROM r GROUP BY 1"""
+FACT_ARRIVAL_LATENESS_SQL = f"""
+WITH r AS (SELECT lower(trim(acttype)) AS acttype, {_secs('actdatetime', 'landed_at')} AS l
+           FROM activity_fact WHERE actdatetime IS NOT NULL)
+SELECT acttype, count(*) AS rows, quantile_cont(l, 0.5) AS p50_lateness_sec, quantile_cont(l, 0.95) AS p95_lateness_sec,
+       max(l) AS max_lateness_sec, avg(CASE WHEN l > 86400 THEN 1.0 ELSE 0.0 END) AS over_24h_share,
+       avg(CASE WHEN l < 0 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM r GROUP BY acttype"""
+FACT_KEY_COLLISIONS_SQL = """
+WITH f AS (SELECT * FROM activity_fact WHERE activityeventkey IS NOT NULL),
+k AS (SELECT activityeventkey, min(landed_at) AS first_landed_at FROM f GROUP BY 1)
+SELECT f.activityeventkey, f.actid, f.actdatetime, f.landed_at, k.first_landed_at
+FROM f JOIN k USING (activityeventkey)
+WHERE f.landed_at > k.first_landed_at
+  AND NOT EXISTS (SELECT 1 FROM f e WHERE e.landed_at < f.landed_at
+      AND e.activityeventkey = f.activityeventkey AND e.actid IS NOT DISTINCT FROM f.actid
+      AND e.actdatetime IS NOT DISTINCT FROM f.actdatetime AND e.acttype IS NOT DISTINCT FROM f.acttype
+      AND e.candid IS NOT DISTINCT FROM f.candid AND e.actuser IS NOT DISTINCT FROM f.actuser
+      AND e.subject IS NOT DISTINCT FROM f.subject AND e.duration_sec IS NOT DISTINCT FROM f.duration_sec)"""
+CONTENT_CHANGES_SQL = """
+WITH c AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) AS idx FROM (SELECT DISTINCT snapshot_at FROM skill_snapshots)),
+s AS (SELECT x.*, c.idx FROM skill_snapshots x JOIN c USING (snapshot_at) WHERE candskillid IS NOT NULL),
+one AS (SELECT * FROM s WHERE (idx, candskillid) IN (SELECT idx, candskillid FROM s GROUP BY ALL HAVING count(*) = 1))
+SELECT b.snapshot_at, b.candskillid, b.lastupdateddate,
+       list_filter([CASE WHEN a.candid IS DISTINCT FROM b.candid THEN 'candid' END,
+                    CASE WHEN a.cdcstatus IS DISTINCT FROM b.cdcstatus THEN 'cdcstatus' END,
+                    CASE WHEN a.skilllevel IS DISTINCT FROM b.skilllevel THEN 'skilllevel' END,
+                    CASE WHEN a.skillname IS DISTINCT FROM b.skillname THEN 'skillname' END,
+                    CASE WHEN a.skillnote IS DISTINCT FROM b.skillnote THEN 'skillnote' END], lambda x: x IS NOT NULL) AS changed_columns
+FROM one a JOIN one b ON b.candskillid = a.candskillid AND b.idx = a.idx + 1
+WHERE a.lastupdateddate IS NOT DISTINCT FROM b.lastupdateddate
+  AND (a.candid IS DISTINCT FROM b.candid OR a.cdcstatus IS DISTINCT FROM b.cdcstatus OR a.skilllevel IS DISTINCT FROM b.skilllevel
+       OR a.skillname IS DISTINCT FROM b.skillname OR a.skillnote IS DISTINCT FROM b.skillnote)"""

@@ -205,3 +205,133 @@ def detect_fact_inserts_report(spark, data_dir, as_of=HISTORY_END, seen_lag_hour
         .distinct()
     )
     return detect.detect_fact_inserts(normalize(rows, FACT_FEED), known, as_of)
+
+
+# SQL statements of the same queries for DuckDB, used by tests.
+
+def _secs(a: str, b: str) -> str:
+    return f"CAST(epoch(date_trunc('second', {b})) - epoch(date_trunc('second', {a})) AS BIGINT)"
+
+
+_COPIES = """
+c AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) - 1 AS idx
+      FROM (SELECT DISTINCT snapshot_at FROM skill_snapshots)),
+s AS (SELECT x.*, c.idx FROM skill_snapshots x JOIN c USING (snapshot_at)),
+n AS (SELECT max(idx) AS last FROM c)"""
+_EVENT = "'skill_snapshots' AS target_table"
+
+SOURCE_SCAN_SQL = """
+SELECT 'skill_snapshots' AS target_table, snapshot_at, CAST(candskillid AS VARCHAR) AS row_pk,
+       lastupdateddate AS source_ts, cdcstatus AS cdc_status FROM skill_snapshots
+UNION ALL
+SELECT 'activity_fact', CAST(NULL AS TIMESTAMP), CAST(activityeventkey AS VARCHAR), actdatetime, CAST(NULL AS VARCHAR)
+FROM activity_fact"""
+SOURCE_VALIDATION_SQL = """
+SELECT 'skill_snapshots' AS target_table, snapshot_at, count(*) AS row_count,
+       count(*) FILTER (WHERE candskillid IS NULL) AS null_keys, count(*) FILTER (WHERE lastupdateddate IS NULL) AS null_times,
+       count(*) FILTER (WHERE cdcstatus IS NULL OR cdcstatus NOT IN ('I', 'U', 'D')) AS bad_status,
+       true AS key_type_ok, true AS valid
+FROM skill_snapshots GROUP BY snapshot_at
+UNION ALL
+SELECT 'activity_fact', NULL, count(*), count(*) FILTER (WHERE activityeventkey IS NULL),
+       count(*) FILTER (WHERE actdatetime IS NULL), NULL, true, true FROM activity_fact"""
+WATERMARK_WINDOW_SQL = f"""
+WITH {_COPIES}
+SELECT 'skill_snapshots' AS target_table, CAST(candskillid AS VARCHAR) AS row_pk, lastupdateddate AS source_ts,
+       cdcstatus AS cdc_status
+FROM s, n WHERE idx = n.last AND lastupdateddate >
+  (SELECT max(lastupdateddate) FROM s, n WHERE idx = n.last - 1) - INTERVAL 60 SECOND"""
+TRAILING_WINDOW_SQL = """
+SELECT 'activity_fact' AS target_table, CAST(activityeventkey AS VARCHAR) AS row_pk, actdatetime AS source_ts,
+       CAST(NULL AS VARCHAR) AS cdc_status
+FROM activity_fact WHERE actdatetime > TIMESTAMP '2025-03-13 00:00:00'"""
+CHANGE_EVENTS_SQL = f"""
+WITH {_COPIES}
+SELECT {_EVENT}, 'U' AS change_type, CAST(candskillid AS VARCHAR) AS row_pk,
+       lastupdateddate AS source_lastupdateddate, cdcstatus AS cdcstatus_observed, snapshot_at AS observed_at,
+       {_secs('lastupdateddate', 'snapshot_at')} AS observation_latency_sec
+FROM s, n WHERE idx = n.last AND candskillid IS NOT NULL AND cdcstatus = 'U'"""
+HEARTBEAT_SQL = f"""
+WITH t AS (SELECT max(snapshot_at) AS at FROM skill_snapshots)
+SELECT 'skill_snapshots' AS target_table, 'lastupdateddate' AS source_ts_column, max(lastupdateddate) AS max_source_ts,
+       count(*) AS row_count, count(*) FILTER (WHERE cdcstatus = 'I') AS cdc_i_count,
+       count(*) FILTER (WHERE cdcstatus = 'U') AS cdc_u_count, count(*) FILTER (WHERE cdcstatus = 'D') AS cdc_d_count,
+       any_value(t.at) AS observed_at, {_secs('max(lastupdateddate)', 'any_value(t.at)')} AS staleness_sec
+FROM skill_snapshots, t WHERE snapshot_at = t.at
+UNION ALL
+SELECT 'activity_fact', 'actdatetime', max(actdatetime), count(*), NULL, NULL, NULL, any_value(t.at),
+       {_secs('max(actdatetime)', 'any_value(t.at)')}
+FROM activity_fact, t WHERE landed_at <= t.at"""
+SNAPSHOT_HEARTBEATS_SQL = f"""
+SELECT 'skill_snapshots' AS target_table, 'lastupdateddate' AS source_ts_column, max(lastupdateddate) AS max_source_ts,
+       count(*) AS row_count, count(*) FILTER (WHERE cdcstatus = 'I') AS cdc_i_count,
+       count(*) FILTER (WHERE cdcstatus = 'U') AS cdc_u_count, count(*) FILTER (WHERE cdcstatus = 'D') AS cdc_d_count,
+       snapshot_at AS observed_at, {_secs('max(lastupdateddate)', 'snapshot_at')} AS staleness_sec
+FROM skill_snapshots GROUP BY snapshot_at"""
+DETECT_INSERTS_SQL = f"""
+WITH {_COPIES}
+SELECT {_EVENT}, 'I' AS change_type, CAST(candskillid AS VARCHAR) AS row_pk,
+       lastupdateddate AS source_lastupdateddate, cdcstatus AS cdcstatus_observed, snapshot_at AS observed_at,
+       {_secs('lastupdateddate', 'snapshot_at')} AS observation_latency_sec
+FROM s, n WHERE idx = n.last AND candskillid IS NOT NULL
+  AND lastupdateddate > (SELECT max(lastupdateddate) FROM s, n WHERE idx = n.last - 1) - INTERVAL 60 SECOND
+  AND candskillid NOT IN (SELECT candskillid FROM s, n WHERE idx < n.last AND candskillid IS NOT NULL)"""
+
+
+def _flag_sql(flag: str) -> str:
+    return f"""
+WITH {_COPIES},
+cur AS (SELECT DISTINCT candskillid, lastupdateddate, snapshot_at FROM s, n
+        WHERE idx = n.last AND candskillid IS NOT NULL AND cdcstatus = '{flag}')
+SELECT {_EVENT}, '{flag}' AS change_type, CAST(candskillid AS VARCHAR) AS row_pk,
+       lastupdateddate AS source_lastupdateddate, '{flag}' AS cdcstatus_observed, snapshot_at AS observed_at,
+       {_secs('lastupdateddate', 'snapshot_at')} AS observation_latency_sec
+FROM cur WHERE NOT EXISTS (SELECT 1 FROM s p, n WHERE p.idx = n.last - 1 AND p.cdcstatus = '{flag}'
+  AND p.candskillid = cur.candskillid AND p.lastupdateddate IS NOT DISTINCT FROM cur.lastupdateddate)"""
+
+
+DETECT_UPDATES_SQL = _flag_sql("U")
+DETECT_SOFT_DELETES_SQL = _flag_sql("D")
+DETECT_SILENT_DELETES_SQL = f"""
+WITH {_COPIES},
+k AS (SELECT DISTINCT candskillid, idx FROM s WHERE candskillid IS NOT NULL),
+gone AS (SELECT DISTINCT a.candskillid FROM k a, n WHERE a.idx < n.last - 1
+         AND NOT EXISTS (SELECT 1 FROM k b WHERE b.candskillid = a.candskillid AND b.idx = a.idx + 1))
+SELECT {_EVENT}, 'D' AS change_type, CAST(a.candskillid AS VARCHAR) AS row_pk,
+       CAST(NULL AS TIMESTAMP) AS source_lastupdateddate, 'silent-disappear' AS cdcstatus_observed,
+       (SELECT max(snapshot_at) FROM c) AS observed_at, CAST(NULL AS BIGINT) AS observation_latency_sec
+FROM k a, n WHERE a.idx = n.last - 1
+  AND NOT EXISTS (SELECT 1 FROM k b WHERE b.candskillid = a.candskillid AND b.idx = n.last)
+  AND a.candskillid NOT IN (SELECT candskillid FROM gone)"""
+SEED_SEEN_KEYS_SQL = f"""
+WITH {_COPIES},
+base AS (SELECT DISTINCT candskillid, (SELECT min(snapshot_at) FROM c) AS first_seen_at FROM s
+         WHERE idx = 0 AND candskillid IS NOT NULL)
+SELECT {_EVENT}, CAST(candskillid AS VARCHAR) AS pk_value, first_seen_at FROM base
+UNION ALL
+SELECT DISTINCT {_EVENT}, CAST(candskillid AS VARCHAR), (SELECT max(snapshot_at) FROM c)
+FROM s, n WHERE idx = n.last AND candskillid IS NOT NULL AND candskillid NOT IN (SELECT candskillid FROM base)"""
+SEED_FACT_KEYS_SQL = """
+SELECT DISTINCT 'activity_fact' AS target_table, CAST(activityeventkey AS VARCHAR) AS pk_value,
+       TIMESTAMP '2025-03-13 00:00:00' AS first_seen_at
+FROM activity_fact WHERE landed_at <= TIMESTAMP '2025-03-13 00:00:00'
+  AND actdatetime > TIMESTAMP '2025-03-12 00:00:00' AND activityeventkey IS NOT NULL"""
+EXTEND_SEEN_KEYS_SQL = f"""
+WITH {_COPIES},
+base AS (SELECT DISTINCT candskillid FROM s WHERE idx = 0 AND candskillid IS NOT NULL)
+SELECT {_EVENT}, CAST(candskillid AS VARCHAR) AS pk_value, (SELECT min(snapshot_at) FROM c) AS first_seen_at FROM base
+UNION ALL
+SELECT DISTINCT {_EVENT}, CAST(candskillid AS VARCHAR), snapshot_at FROM s
+WHERE idx = 1 AND candskillid IS NOT NULL AND candskillid NOT IN (SELECT candskillid FROM base)
+  AND lastupdateddate > (SELECT max(lastupdateddate) FROM s WHERE idx = 0) - INTERVAL 60 SECOND"""
+SNAPSHOT_REFRESH_SQL = f"""
+WITH {_COPIES}
+SELECT DISTINCT {_EVENT}, CAST(candskillid AS VARCHAR) AS pk_value, snapshot_at FROM s, n
+WHERE idx = n.last AND candskillid IS NOT NULL"""
+DETECT_FACT_INSERTS_SQL = f"""
+SELECT 'activity_fact' AS target_table, 'I' AS change_type, CAST(activityeventkey AS VARCHAR) AS row_pk,
+       actdatetime AS source_lastupdateddate, 'I' AS cdcstatus_observed, TIMESTAMP '2025-03-14 00:00:00' AS observed_at,
+       {_secs('actdatetime', "TIMESTAMP '2025-03-14 00:00:00'")} AS observation_latency_sec
+FROM activity_fact f WHERE activityeventkey IS NOT NULL AND actdatetime > TIMESTAMP '2025-03-13 00:00:00'
+  AND activityeventkey NOT IN (SELECT activityeventkey FROM activity_fact
+      WHERE landed_at <= TIMESTAMP '2025-03-13 23:00:00' AND activityeventkey IS NOT NULL)"""

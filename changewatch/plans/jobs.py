@@ -150,3 +150,48 @@ def insert_miss_audit_job(spark, data_dir, overlap_sec=OVERLAP_SEC) -> DataFrame
         "bound",
     )
 
+
+
+# SQL statements of the seed, the first poll and the first sweep for DuckDB, used by tests.
+
+def _secs(a: str, b: str) -> str:
+    return f"CAST(epoch(date_trunc('second', {b})) - epoch(date_trunc('second', {a})) AS BIGINT)"
+
+
+_T01 = """
+c AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) - 1 AS idx
+      FROM (SELECT DISTINCT snapshot_at FROM skill_snapshots)),
+t0 AS (SELECT snapshot_at AS t_at FROM c WHERE idx = 0),
+t1 AS (SELECT snapshot_at AS t_at FROM c WHERE idx = 1),
+s0 AS (SELECT * FROM skill_snapshots WHERE snapshot_at = (SELECT t_at FROM t0) AND candskillid IS NOT NULL),
+s1 AS (SELECT * FROM skill_snapshots WHERE snapshot_at = (SELECT t_at FROM t1) AND candskillid IS NOT NULL),
+f0 AS (SELECT DISTINCT activityeventkey FROM activity_fact WHERE activityeventkey IS NOT NULL
+       AND landed_at <= (SELECT t_at FROM t0) AND actdatetime > (SELECT t_at FROM t0) - INTERVAL 24 HOUR)"""
+
+SEED_BASELINE_SQL = f"""
+WITH {_T01}
+SELECT DISTINCT 'skill_snapshots' AS target_table, CAST(candskillid AS VARCHAR) AS pk_value,
+       (SELECT t_at FROM t0) AS first_seen_at FROM s0
+UNION ALL
+SELECT 'activity_fact', CAST(activityeventkey AS VARCHAR), (SELECT t_at FROM t0) FROM f0"""
+POLL_CYCLE_SQL = f"""
+WITH {_T01}
+SELECT 'skill_snapshots' AS target_table, 'I' AS change_type, CAST(candskillid AS VARCHAR) AS row_pk,
+       lastupdateddate AS source_lastupdateddate, cdcstatus AS cdcstatus_observed, snapshot_at AS observed_at,
+       {_secs('lastupdateddate', 'snapshot_at')} AS observation_latency_sec
+FROM s1 WHERE lastupdateddate > TIMESTAMP '1999-12-31 23:59:00' AND candskillid NOT IN (SELECT candskillid FROM s0)
+UNION ALL
+SELECT DISTINCT 'skill_snapshots', cdcstatus, CAST(candskillid AS VARCHAR), lastupdateddate, cdcstatus, snapshot_at,
+       {_secs('lastupdateddate', 'snapshot_at')}
+FROM s1 WHERE cdcstatus IN ('U', 'D')
+UNION ALL
+SELECT 'activity_fact', 'I', CAST(activityeventkey AS VARCHAR), actdatetime, 'I', (SELECT t_at FROM t1),
+       {_secs('actdatetime', '(SELECT t_at FROM t1)')}
+FROM activity_fact WHERE activityeventkey IS NOT NULL AND landed_at <= (SELECT t_at FROM t1)
+  AND actdatetime > (SELECT t_at FROM t1) - INTERVAL 24 HOUR AND activityeventkey NOT IN (SELECT activityeventkey FROM f0)"""
+DELETE_SWEEP_SQL = f"""
+WITH {_T01}
+SELECT DISTINCT 'skill_snapshots' AS target_table, 'D' AS change_type, CAST(candskillid AS VARCHAR) AS row_pk,
+       CAST(NULL AS TIMESTAMP) AS source_lastupdateddate, 'silent-disappear' AS cdcstatus_observed,
+       (SELECT t_at FROM t1) AS observed_at, CAST(NULL AS BIGINT) AS observation_latency_sec
+FROM s0 WHERE candskillid NOT IN (SELECT candskillid FROM s1)"""
