@@ -70,6 +70,18 @@ class StateStore:
         except AnalysisException:
             return self.spark.createDataFrame([], full)
 
+    def read_extra(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:
+        """Committed rows of a table outside the standard set, with its ``cycle``."""
+        df = self._read(name, schema)
+        if before is not None:
+            df = df.filter(F.col("cycle") < F.lit(before))
+        done = self.commits(before).select("cycle").distinct()
+        return df.join(done, "cycle", "left_semi")
+
+    def write_extra(self, name: str, df: DataFrame, cycle: str) -> None:
+        """Replace this cycle's rows of a table outside the standard set."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/cycle={cycle}")
+
     def commits(self, before: str | None = None) -> DataFrame:
         """``(cycle, target_table, task_kind, through)`` of committed work, cycles before ``before``."""
         df = self._read("_commits", COMMITS)
@@ -140,12 +152,13 @@ class StateStore:
         cols = [f.name for f in model.RUN_LOG.fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path('run_log')}/cycle={cycle}/phase={phase}")
 
-    def commit(self, cycle: str, tables: Iterable[str], task_kind: str, through: dt.datetime) -> None:
+    def commit(self, cycle: str, tables: Iterable[str], task_kind: str, through: dt.datetime | None) -> None:
         """Mark ``tables`` of ``cycle`` done; until then readers do not see their state."""
-        rows = [(t, task_kind, through) for t in sorted(set(tables))]
-        df = self.spark.createDataFrame(
-            [(t, k) for t, k, _ in rows], "target_table string, task_kind string"
-        ).select("target_table", "task_kind", ts_lit(through).alias("through"))
+        rows = [(t, task_kind) for t in sorted(set(tables))]
+        stamp = ts_lit(through) if through is not None else F.lit(None).cast("timestamp_ntz")
+        df = self.spark.createDataFrame(rows, "target_table string, task_kind string").select(
+            "target_table", "task_kind", stamp.alias("through")
+        )
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.path('_commits')}/cycle={cycle}")
 
     def run_ledger(self) -> DataFrame:
