@@ -45,6 +45,7 @@ class CopyPollResult:
     heartbeats: DataFrame  # one per table and copy, without heartbeat_id
     runs: DataFrame  # (target_table, snapshot_at, task_kind, rows_inserted, possible_missed_window)
     bounds: DataFrame  # (target_table, idx, snapshot_at, bound, watermark) per copy
+    presence: DataFrame  # (target_table, row_pk, _s, _m, _gone): copies holding each key
 
 
 def copy_bounds(
@@ -228,7 +229,7 @@ def poll_copies(
             F.lit(False).alias("possible_missed_window"),
         )
     )
-    return CopyPollResult(events, new_seen, watermarks, snap, heartbeats, runs, bounds)
+    return CopyPollResult(events, new_seen, watermarks, snap, heartbeats, runs, bounds, sets)
 
 
 def first_poll_at_or_after(c, start: dt.datetime, period_sec: int):

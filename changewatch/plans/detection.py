@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions.time import ts_lit
-from changewatch.model import OVERLAP_SEC
+from changewatch.model import OVERLAP_SEC, WATERMARK_FLOOR
 from changewatch.operators import detect, events, heartbeat, seen, windows
 from changewatch.plans.reports import HISTORY_END
 from changewatch.sources.catalog import FACT_FEED, FLAGGED_SOURCE, read_table
@@ -50,6 +50,17 @@ def copy_watermark(df: DataFrame, at: dt.datetime) -> DataFrame:
     return copy_src(df, at).groupBy("target_table").agg(F.max("source_ts").alias("last_seen_at"))
 
 
+def copy_bound(df: DataFrame, at: dt.datetime, overlap_sec: int = OVERLAP_SEC):
+    """The insert bound after copy ``at``: its greatest source time minus the overlap, as a literal.
+
+    One value per table reaches the driver; as a literal the bound is pushed
+    to the Parquet scan, and no join against a one-row table is needed.
+    """
+    top = copy_src(df, at).agg(F.max("source_ts")).first()[0]
+    start = top if top is not None else WATERMARK_FLOOR
+    return ts_lit(start - dt.timedelta(seconds=overlap_sec))
+
+
 def _src_only(df: DataFrame) -> DataFrame:
     return df.select("target_table", "row_pk", "source_ts", "cdc_status")
 
@@ -71,9 +82,8 @@ def source_validation_report(spark, data_dir):
 def watermark_window_report(spark, data_dir, overlap_sec=OVERLAP_SEC):
     """Rows of the latest copy newer than the previous copy's maximum minus the overlap."""
     df, times = flagged(spark, data_dir)
-    return _src_only(
-        windows.watermark_window(copy_src(df, times[-1]), copy_watermark(df, times[-2]), overlap_sec)
-    )
+    bound = copy_bound(df, times[-2], overlap_sec)
+    return _src_only(windows.watermark_window(copy_src(df, times[-1]), bound=bound))
 
 
 def trailing_window_report(spark, data_dir, as_of=HISTORY_END):
@@ -114,9 +124,8 @@ def _earlier_keys(df: DataFrame, before: dt.datetime) -> DataFrame:
 def detect_inserts_report(spark, data_dir):
     """Inserts at the latest copy: rows in the watermark window with a key of no earlier copy."""
     df, times = flagged(spark, data_dir)
-    return detect.detect_inserts(
-        copy_src(df, times[-1]), _earlier_keys(df, times[-1]), copy_watermark(df, times[-2]), times[-1]
-    )
+    bound = copy_bound(df, times[-2])
+    return detect.detect_inserts(copy_src(df, times[-1]), _earlier_keys(df, times[-1]), None, times[-1], bound=bound)
 
 
 def _flag_report(spark, data_dir, flag):
@@ -184,7 +193,8 @@ def extend_seen_keys_report(spark, data_dir, overlap_sec=OVERLAP_SEC):
     """The seen set of the earliest copy extended by the inserts detected at the next copy."""
     df, times = flagged(spark, data_dir)
     base = copy_keys(df, times[0]).withColumn("first_seen_at", ts_lit(times[0]))
-    inserts = detect.detect_inserts(copy_src(df, times[1]), base, copy_watermark(df, times[0]), times[1], overlap_sec)
+    bound = copy_bound(df, times[0], overlap_sec)
+    inserts = detect.detect_inserts(copy_src(df, times[1]), base, None, times[1], bound=bound)
     return base.unionByName(seen.extend_seen_keys(base, inserts))
 
 

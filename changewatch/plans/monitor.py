@@ -407,8 +407,16 @@ def poll_copy_batch(
         [s.name for s in specs if s.soft_deletes],
         [s.name for s in specs if s.sweep],
     )
+    # The per-copy bounds and the key presence sets feed several outputs;
+    # keep them rather than recompute them from the copies for each write.
+    res.bounds.persist()
+    res.presence.persist()
     store.write("change_log", with_change_ids(res.events, cycle), cycle)
-    store.write("seen_pks", res.new_seen, cycle)
+    written = store.read_raw("change_log").filter(F.col("cycle") == cycle)
+    new_seen = written.filter(F.col("change_type") == "I").groupBy("target_table", "row_pk").agg(
+        F.min("observed_at").alias("first_seen_at")
+    ).select("target_table", F.col("row_pk").alias("pk_value"), "first_seen_at")
+    store.write("seen_pks", new_seen, cycle)
     ts_cols = F.create_map(*[F.lit(x) for s in specs for x in (s.name, s.ts_col)])
     store.write(
         "watermark_state",
@@ -423,21 +431,37 @@ def poll_copy_batch(
     swept = [s.name for s in specs if s.sweep]
     store.write("pk_snapshot", res.snapshot.filter(F.col("target_table").isin(*swept) if swept else F.lit(False)), cycle)
     store.write("heartbeat_log", heartbeat_ids(res.heartbeats, cycle), cycle)
-    run_id = F.sha2(F.concat_ws("|", F.col("target_table"), F.col("task_kind"), F.col("snapshot_at").cast("string")), 256)
-    runs = res.runs.select(
+    counts = written.groupBy("target_table", F.col("observed_at").alias("snapshot_at")).agg(
+        F.count_if(F.col("cdcstatus_observed") != model.SILENT_DELETE).alias("_poll"),
+        F.count_if(F.col("cdcstatus_observed") == model.SILENT_DELETE).alias("_sweep"),
+    )
+    per_copy = res.bounds.join(counts, ["target_table", "snapshot_at"], "left")
+    kinds = F.explode(
+        F.array(
+            F.struct(F.lit(model.TASK_POLL).alias("k"), F.coalesce("_poll", F.lit(0)).alias("n"), F.col("possible_missed_window").alias("m")),
+            F.struct(F.lit(model.TASK_SWEEP).alias("k"), F.coalesce("_sweep", F.lit(0)).alias("n"), F.lit(False).alias("m")),
+        )
+    )
+    per_run = per_copy.select("target_table", "snapshot_at", kinds.alias("_r")).filter(
+        (F.col("_r.k") == model.TASK_POLL) | F.col("target_table").isin(*swept) if swept else F.col("_r.k") == model.TASK_POLL
+    )
+    run_id = F.sha2(F.concat_ws("|", F.col("target_table"), F.col("_r.k"), F.col("snapshot_at").cast("string")), 256)
+    runs = per_run.select(
         run_id.alias("run_id"),
         "target_table",
-        "task_kind",
+        F.col("_r.k").alias("task_kind"),
         F.col("snapshot_at").alias("started_at"),
         ts_lit(_now()).alias("finished_at"),
         F.lit("OK").alias("status"),
         F.lit(None).cast("string").alias("error_msg"),
-        F.col("rows_inserted").cast("bigint").alias("rows_inserted_to_changelog"),
-        "possible_missed_window",
+        F.col("_r.n").cast("bigint").alias("rows_inserted_to_changelog"),
+        F.col("_r.m").alias("possible_missed_window"),
     )
     store.write_runs(runs, cycle, "1-close")
     store.commit(cycle, names, "copies", times[-1])
-    return store.read_raw("change_log").filter(F.col("cycle") == cycle).select(*model.EVENT_COLUMNS)
+    res.bounds.unpersist()
+    res.presence.unpersist()
+    return written.select(*model.EVENT_COLUMNS)
 
 
 def replay_copies(
@@ -516,7 +540,9 @@ def replay_feed(
         cycle = cycle_id(batch[-1], "feed")
         res = poll_feed(rows, store.read("seen_pks", before=cycle), batch[0], batch[-1], period_sec)
         store.write("change_log", with_change_ids(res.events, cycle), cycle)
-        store.write("seen_pks", res.new_seen, cycle)
+        written = store.read_raw("change_log").filter(F.col("cycle") == cycle)
+        new_seen = written.groupBy("target_table", "row_pk").agg(F.min("observed_at").alias("first_seen_at"))
+        store.write("seen_pks", new_seen.withColumnRenamed("row_pk", "pk_value"), cycle)
         hb = res.heartbeats.select(
             "target_table",
             F.lit(spec.ts_col).alias("source_ts_column"),
