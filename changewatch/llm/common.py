@@ -75,3 +75,20 @@ def slices(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
             start, total = i, 0
         total += size
     return [*ends, (start, len(sizes))] if len(sizes) else []
+
+
+_LETTERS = random_words(31, 256)
+_STEP = random_words(32, 1)[0]
+
+
+def word_codes(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the words in `data`, the runs of bytes where `inside` holds: hash, first byte and end of each."""
+    start = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    stop = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
+    if not len(start):
+        return np.empty(0, np.uint64), start, stop
+    place = np.arange(len(data)) - np.repeat(np.append(0, start), np.diff(np.concatenate([[0], start, [len(data)]])))
+    powers = np.cumprod(np.full(int((stop - start).max()), _STEP, np.uint64))
+    codes = _LETTERS[data] * powers[np.minimum(place, len(powers) - 1)]
+    codes[~inside] = 0
+    return mixed(np.add.reduceat(codes, start)), start, stop

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.llm.common import mixed, random_words, slices, table
+from changewatch.llm.common import slices, table, word_codes
 
 BUCKETS = 512
 FACTORS = 4
@@ -27,7 +27,6 @@ SAMPLE_ROWS = 8_000
 #: Documents with a smaller score are rejected.
 THRESHOLD = 0.7
 
-_CODES = random_words(11, 256)
 _STATISTICS = 20
 #: Character classes: white space, letters, capitals, digits, non-ASCII, and single marks of junk.
 _CLASSES = np.full(256, 5, np.uint8)
@@ -48,16 +47,11 @@ def _features(texts: list[bytes]) -> np.ndarray:
     kinds = _CLASSES[data]
     shares = np.bincount(owner * _KINDS + kinds, minlength=count * _KINDS).reshape(count, _KINDS) / sizes[:, None]
     letter = kinds != 0
-    start = np.flatnonzero(letter & ~np.r_[False, letter[:-1]])
-    stop = np.flatnonzero(letter & ~np.r_[letter[1:], False]) + 1
+    words, start, stop = word_codes(data, letter)
     stats = out[:, BUCKETS:]
     stats[:, :_KINDS] = np.sqrt(shares)
     stats[:, 13] = np.log1p(sizes) / 12
     if len(start):
-        place = np.arange(len(data)) - np.repeat(np.append(0, start), np.diff(np.concatenate([[0], start, [len(data)]])))
-        codes = _CODES[data] * (2 * place + 1).astype(np.uint64)
-        codes[~letter] = 0
-        words = mixed(np.add.reduceat(codes, start))
         whose = owner[start]
         n_words = np.maximum(np.bincount(whose, minlength=count), 1)
         bucket = (words >> np.uint64(40)).astype(np.int64) % BUCKETS
