@@ -341,28 +341,63 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, hot_in_batch: int = HOT_IN_BATCH, hot: int = HOT) -> DataFrame:
-    """Each document (doc_id, text) without the bytes of strings of `length` bytes that start earlier.
+def _texts(documents: DataFrame) -> DataFrame:
+    """All steps read these rows, so that Spark shuffles the texts only once."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("doc_id")
 
-    Returns doc_id, n_bytes, n_removed, n_spans (separate removed ranges) and kept (binary: the other
-    bytes, which may cut a character). Strings are judged on the input, whatever else is removed, and
-    never cross documents. A null text is empty. Rows with equal doc_id count as one document given
-    more than once; rows with a null doc_id stay whole and repeat nothing. `length` is 64 to 160.
-    """
+
+def _repeated_ranges(texts: DataFrame, length: int, hot_in_batch: int, hot: int) -> DataFrame:
+    """The ranges of bytes to remove from each document that has any: doc_id, ranges."""
     if not 2 * _GRAM <= length <= 5 * _GRAM:
         raise ValueError(f"length must be {2 * _GRAM} to {5 * _GRAM}")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("doc_id")
     segments = texts.where("doc_id is not null").mapInArrow(_find_segments(length, hot_in_batch), _ROWS)
     compared = segments.repartition("anchor").mapInArrow(_compare_segments(hot), "doc_id long, place long, anchor long, kind int")
     marks = compared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor", "kind")).alias("marks"))
     cut_out = texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cut_out_open(length), _SHARD_ROWS)
     found = cut_out.repartition("shard").sortWithinPartitions("shard").mapInArrow(_resolve(length), _FOUND)
     merged = found.repartition("window").mapInArrow(_merge_shards, "doc_id long, first long, stop long")
-    ranges = merged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("ranges"))
+    return merged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("ranges"))
+
+
+def remove_repeats(documents: DataFrame, length: int = LENGTH, hot_in_batch: int = HOT_IN_BATCH, hot: int = HOT) -> DataFrame:
+    """Each document (doc_id, text) without the bytes of strings of `length` bytes that start earlier.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (separate removed ranges) and kept (binary: the other
+    bytes, which may cut a character). Strings are judged on the input, whatever else is removed, and
+    never cross documents. A null text is empty. Rows with equal doc_id count as one document given
+    more than once; rows with a null doc_id stay whole and repeat nothing. `length` is 64 to 160.
+    """
+    texts = _texts(documents)
+    ranges = _repeated_ranges(texts, length, hot_in_batch, hot)
     rows = texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
     return rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """`documents` with all their columns, their text as `remove_repeats` leaves it, and n_chars to match.
+
+    Cut characters go as well. Documents of which nothing is left are dropped; those that were empty stay.
+    """
+    texts = _texts(documents)
+    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    facts = documents.select("doc_id", F.struct(F.lit(1), *others).alias("facts")).dropDuplicates(["doc_id"])
+    rows = texts.join(_repeated_ranges(texts, length, HOT_IN_BATCH, HOT), "doc_id", "left").join(facts, "doc_id")
+    kinds = dict(rows.dtypes)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = next(_remove(iter([batch])))
+            kept = pa.array([data.decode("utf-8", "ignore") for data in found.column("kept").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), kept, found.column("n_removed"), batch.column(3)], ["doc_id", "text", "n_removed", "facts"])
+
+    cleaned = rows.select("doc_id", "text", "ranges", "facts").mapInArrow(clean, f"doc_id long, text string, n_removed long, facts {kinds['facts']}")
+    cleaned = cleaned.where("n_removed = 0 or text <> ''")
+    chosen = {name: F.col(f"facts.{name}") for name in others} | {name: F.col(name).cast(documents.schema[name].dataType) for name in ("doc_id", "text")}
+    if "n_chars" in chosen:
+        chosen["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(chosen["n_chars"]).cast(documents.schema["n_chars"].dataType)
+    return cleaned.select(*(chosen[name].alias(name) for name in documents.columns)).union(documents.where("doc_id is null"))
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a digest of what is left."""
     kept = remove_repeats(table(spark, folder, "documents"))

@@ -110,21 +110,23 @@ class Transducer:
             self.states.append(after)
         return number * 64 + change + 32
 
-    def step(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys = state * len(self.letters) + symbol
+    def step(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slot = self._slot(keys)
-        found = self.keys[slot]
-        values = self.values[slot]
+        found, values = self.keys[slot], self.values[slot]
         left = np.flatnonzero(found != keys)
+        missing = []
         while len(left):
-            new = left[found[left] < 0]
-            if len(new):
-                missing = np.unique(keys[new])
-                self._store(missing, np.array([self._compile(int(key)) for key in missing], np.int64))
-                return self.step(state, symbol)
+            empty = found[left] < 0
+            missing.append(left[empty])
+            left = left[~empty]
             slot[left] = (slot[left] + 1) % len(self.keys)
             found[left], values[left] = self.keys[slot[left]], self.values[slot[left]]
             left = left[found[left] != keys[left]]
+        if missing and len(new := np.concatenate(missing)):
+            needed, which = np.unique(keys[new], return_inverse=True)
+            made = np.array([self._compile(key) for key in needed.tolist()], np.int64)
+            self._store(needed, made)
+            values[new] = made[which]
         return values >> 6, (values & 63) - 32
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -141,20 +143,35 @@ class Transducer:
         first = np.cumsum([0, *(len(texts[i]) + 2 for i in filled[:-1])])
         changes = np.zeros(len(symbols), np.int8)
         starts = np.arange(0, len(symbols), _CHUNK)
-        entered = self._run(symbols, np.maximum(starts - _LEAD, 0), starts, np.zeros(len(starts), np.int64), None)
-        left = self._run(symbols, starts, starts + _CHUNK, entered, changes)
+        # what no token holds, and the first space after other characters, lead to one state from all others
+        space = symbols == self.symbol[32]
+        fixed = (symbols < 4) | (space & ~np.r_[False, space[:-1]])
+        follows = np.where(fixed, 0, len(self.letters))
+        last = np.maximum.accumulate(np.where(fixed, np.arange(len(symbols)), 0))
+        lead = np.maximum(last[np.maximum(starts - 1, 0)], np.maximum(starts - _LEAD, 0))
+        entered = self._run(symbols, follows, lead, starts, np.zeros(len(starts), np.int64), None)
+        left = self._run_whole(symbols, follows, entered, changes)
         while len(wrong := np.flatnonzero(entered[1:] != left[:-1]) + 1):
             entered[wrong] = left[wrong - 1]
-            left[wrong] = self._run(symbols, starts[wrong], starts[wrong] + _CHUNK, entered[wrong], changes)
+            left[wrong] = self._run(symbols, follows, starts[wrong], starts[wrong] + _CHUNK, entered[wrong], changes)
         counts[filled] = np.add.reduceat(changes, first, dtype=np.int64) - 1
         return counts
 
-    def _run(self, symbols: np.ndarray, at: np.ndarray, stop: np.ndarray, state: np.ndarray, changes: np.ndarray | None) -> np.ndarray:
+    def _run_whole(self, symbols: np.ndarray, follows: np.ndarray, state: np.ndarray, changes: np.ndarray) -> np.ndarray:
+        """As `_run` over all chunks from end to end: place k of every chunk is one row."""
+        rows = [np.append(x, np.zeros(-len(x) % _CHUNK, x.dtype)).reshape(-1, _CHUNK).T.copy() for x in (symbols, follows)]
+        changed = np.empty(rows[0].shape, np.int8)
+        for k, (symbol, follow) in enumerate(zip(*rows, strict=True)):
+            state, changed[k] = self.step(state * follow + symbol)
+        changes[:] = changed.T.ravel()[: len(changes)]
+        return state
+
+    def _run(self, symbols: np.ndarray, follows: np.ndarray, at: np.ndarray, stop: np.ndarray, state: np.ndarray, changes: np.ndarray | None) -> np.ndarray:
         stop, state, at = np.minimum(stop, len(symbols)), state.copy(), at.copy()
         steps = int((stop - at).max())
         for _ in range(steps):
             going = slice(None) if (at < stop).all() else np.flatnonzero(at < stop)
-            state[going], change = self.step(state[going], symbols[at[going]])
+            state[going], change = self.step(state[going] * follows[at[going]] + symbols[at[going]])
             if changes is not None:
                 changes[at[going]] = change
             at[going] += 1
