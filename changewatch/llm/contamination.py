@@ -28,11 +28,12 @@ UNITS = (
     "minutes minute hours hour days day weeks week months month years year dollars dollar euros euro cents percent degrees"
 ).split()
 
+_BETWEEN = r"[\s\p{Punct}]+"
 _NUMBER, _NAME, _UNIT = "0", "A", "%"
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\s\p{Punct}]+"), lambda word: word != "")
+    return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), _BETWEEN), lambda word: word != "")
 
 
 def _template(word: Column) -> Column:
@@ -66,10 +67,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     at least eleven words, as shorter ones may stand between the windows, and a run of eleven that the
     document keeps in template. Repeated rows of either table change nothing; null texts match nothing.
     """
+    placeholder = lambda word: word.isin(_NUMBER, _NAME, _UNIT)
     items = benchmark.select("item_id", _words("text").alias("item")).where(F.size("item") >= WINDOW + STRIDE - 1).distinct()
     items = items.withColumn("item_template", F.transform("item", _template))
     windows = items.select("item_id", "item", "item_template", F.posexplode(_let(F.col("item_template"), lambda template: _windows(template, 1))).alias("item_at", "window"))
-    placeholder = lambda word: word.isin(_NUMBER, _NAME, _UNIT)
     literal = F.size(F.filter(F.slice("item_template", F.col("item_at") + 1, WINDOW), lambda word: ~placeholder(word)))
     windows = windows.where(literal >= LITERAL).drop("item_template")
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
@@ -77,17 +78,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
 
     hashes = lambda words: _let(F.transform(words, _template), lambda template: _windows(template, STRIDE))
     texts = documents.select("doc_id", _words("text").alias("words"), _let(_words("text"), hashes).alias("windows"))
-    met = texts.select("doc_id", "words", F.posexplode("windows").alias("place", "window")).join(windows, "window")
+    met = texts.select("doc_id", "words", F.posexplode_outer("windows").alias("place", "window")).join(windows, "window")
 
     shift = F.col("place") * STRIDE - F.col("item_at")
     laid = F.transform("item", lambda word, i: F.struct(word.alias("old"), F.get("words", i + shift).alias("new")))
     same = F.filter(laid, lambda pair: _template(pair["old"]) == _template(pair["new"]))
     slots = lambda pairs: F.array_distinct(F.filter(pairs, lambda pair: placeholder(_template(pair["old"]))))
     judged = _let(same, lambda pairs: F.struct((F.size(pairs) / F.size("item")).alias("coverage"), slots(pairs).alias("slots")))
-    met = met.select("doc_id", "item_id", judged.alias("judged"))
-    each = lambda pairs, side: F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[side])))
-    fits = lambda pairs: (each(pairs, "old") == F.size(pairs)) & (each(pairs, "new") == F.size(pairs))
-    met = met.where(F.col("judged.coverage") >= coverage).where(_let(F.col("judged.slots"), fits)).select("doc_id", "item_id", "judged.*")
+    met = met.select("doc_id", "item_id", F.inline(F.array(judged)))  # as rows, so that it is computed once
+    each = lambda side: F.size(F.array_distinct(F.transform("slots", lambda pair: pair[side])))
+    met = met.where(F.col("coverage") >= coverage).where((each("old") == F.size("slots")) & (each("new") == F.size("slots")))
     replaced = F.size(F.filter("slots", lambda pair: pair["old"] != pair["new"]))
     found = met.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (-replaced).alias("kept"))).alias("best"))
     return found.select("doc_id", "item_id", "best.coverage", (-F.col("best.kept")).alias("n_replaced"))

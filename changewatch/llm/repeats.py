@@ -45,6 +45,7 @@ _CODES = random_words(21, 256)
 _STEPS = random_words(22, 5)
 _PARTS = random_words(23, 8)
 
+_NO_ID = -(2**63)
 _REPEATED, _OPEN, _SPREAD, _MARK = 1, 2, 3, 4
 
 
@@ -147,6 +148,7 @@ def _rows(*columns: np.ndarray, names: list[str] = _NAMES) -> pa.RecordBatch:
 def _find_segments(length: int, hot: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.not_equal(batch.column(0), _NO_ID))
             texts = [(text or "").encode("utf-8", "replace") for text in batch.column(1).to_pylist()]
             columns = _document_segments(batch.column(0).to_numpy(), texts, length)
             order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
@@ -342,15 +344,18 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    """All steps read these rows, so that Spark shuffles the texts only once."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartition("doc_id")
+    """All steps read these rows, so that Spark shuffles the texts only once.
+
+    For that no step may filter them, so null gets a number of its own.
+    """
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text").repartition("doc_id")
 
 
 def _repeated_ranges(texts: DataFrame, length: int, hot_in_batch: int, hot: int) -> DataFrame:
     """The ranges of bytes to remove from each document that has any: doc_id, ranges."""
     if not 2 * _GRAM <= length <= 5 * _GRAM:
         raise ValueError(f"length must be {2 * _GRAM} to {5 * _GRAM}")
-    segments = texts.where("doc_id is not null").mapInArrow(_find_segments(length, hot_in_batch), _ROWS)
+    segments = texts.mapInArrow(_find_segments(length, hot_in_batch), _ROWS)
     compared = segments.repartition("anchor").mapInArrow(_compare_segments(hot), "doc_id long, place long, anchor long, kind int")
     marks = compared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor", "kind")).alias("marks"))
     cut_out = texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cut_out_open(length), _SHARD_ROWS)
@@ -370,7 +375,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, hot_in_batch: int
     texts = _texts(documents)
     ranges = _repeated_ranges(texts, length, hot_in_batch, hot)
     rows = texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
-    return rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
