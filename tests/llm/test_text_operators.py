@@ -67,12 +67,12 @@ def test_page_texts(spark):
     article = '<nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one  two<br>three <b>f</b>our<div id="comments">me!</div></article><footer>c</footer>'
     notice = "<div>all pages of this site say these seven words</div>"
     rows = [(1, "http://a.x/1", f"<html><title>T</title><script>'</p>'</script>{article}"), (2, "http://a.x/2", None), (3, None, "<p>only")]
-    rows += [(10 + i, "http://b.x/%d" % i, f"<body>{notice}<p>{'abcdefgh'[i] * 9} opens the text of page number {i}</p>") for i in range(8)]
+    rows += [(10 + i, "http://b.x/%d" % i, f"<body>{notice}<p>{'abcdefgh'[i] * 9} {i} {'ijklmnop'[i] * 5} end</p>") for i in range(8)]
     for shard_pages in (1, 3, 500):
         frame = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as text")
         got = {row.page_id: row.text for row in pages.extract_text(frame, shard_pages).collect()}
         assert (got[1], got[2], got[3]) == ("A & B one two three four", "", "only")
-        assert [got[10 + i] for i in range(8)] == [f"{'abcdefgh'[i] * 9} opens the text of page number {i}" for i in range(8)]
+        assert [got[10 + i] for i in range(8)] == [f"{'abcdefgh'[i] * 9} {i} {'ijklmnop'[i] * 5} end" for i in range(8)]
 
 
 def test_quality_on_held_out_documents(spark, data_root):
