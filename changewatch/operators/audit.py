@@ -26,6 +26,9 @@ def key_profile(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
         F.count("_k").alias("distinct_keys"),
     )
+    # an empty feed still has a row for each key
+    keys = df.sparkSession.createDataFrame([(c,) for c in key_cols], "key_column string")
+    agg = F.broadcast(keys).join(agg, "key_column", "left").fillna(0, ["rows", "null_keys", "distinct_keys"])
     non_null = F.col("rows") - F.col("null_keys")
     return agg.select(
         "key_column",

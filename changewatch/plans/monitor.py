@@ -110,7 +110,7 @@ def run_records(
         (
             o.table,
             "RUNNING" if finished is None else ("OK" if o.ok else "ERROR"),
-            None if (finished is None or o.error is None) else o.error[:500],
+            None if (finished is None or o.error is None) else o.error,
         )
         for o in outcomes
     ]
@@ -168,7 +168,9 @@ def seed(
     Flagged tables: every existing key becomes seen; fact feeds: the keys of
     the trailing window. Swept tables get their key snapshot, every table a
     watermark at the floor if it has none. No events are logged; seeding the
-    same input again adds nothing. Returns the seen keys added.
+    same input again adds nothing. Returns the seen keys added. If a source
+    cannot be read, the others are seeded, it gets an ``ERROR`` run, and the
+    call raises; seeding again takes the rest.
     """
     spark = store.spark
     cycle = cycle_id(as_of, model.TASK_SEED)
@@ -198,6 +200,10 @@ def seed(
     wm = init_watermarks(_watch(spark, ok_specs), store.watermarks(before=cycle), as_of)
     store.write("watermark_state", wm, cycle)
     store.commit(cycle, [s.name for s in ok_specs], model.TASK_SEED, as_of)
+    if failed:
+        # without a baseline, the next poll would report old rows as new
+        store.write_runs(run_records(spark, cycle, model.TASK_SEED, failed, as_of, _now()), cycle, "1-close")
+        raise RuntimeError("not seeded: " + "; ".join(f"{o.table}: {o.error}" for o in failed))
     return store.read("seen_pks").filter(F.col("first_seen_at") == ts_lit(as_of)) if added is not None else added
 
 

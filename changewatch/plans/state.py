@@ -67,7 +67,9 @@ class StateStore:
         full = T.StructType(list(schema.fields) + [T.StructField(c, T.StringType()) for c in extra])
         try:
             return self.spark.read.schema(full).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # damaged state is not empty state
+                raise
             return self.spark.createDataFrame([], full)
 
     def read_extra(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:

@@ -41,7 +41,9 @@ def validate_source(df: DataFrame, spec: TableSpec) -> DataFrame:
         bad = F.count_if(status.isNull() | ~status.isin(*VALID_STATUSES))
     else:
         bad = F.lit(None).cast("bigint")
-    grouped = df.groupBy(copy.cast("timestamp_ntz").alias("snapshot_at"))
+    copy = copy.cast("timestamp_ntz").alias("snapshot_at")
+    # without copies the whole table is one group, which has a row even if it is empty
+    grouped = df.groupBy(copy) if spec.copy_col else df.groupBy()
     return grouped.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(key_null).alias("null_keys"),
@@ -49,7 +51,7 @@ def validate_source(df: DataFrame, spec: TableSpec) -> DataFrame:
         bad.alias("bad_status"),
     ).select(
         F.lit(spec.name).alias("target_table"),
-        "snapshot_at",
+        "snapshot_at" if spec.copy_col else copy,
         "row_count",
         "null_keys",
         "null_times",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from changewatch import model
+from changewatch.functions.hashing import row_fingerprint
 from changewatch.functions.time import ts_lit, whole_seconds_between
 from changewatch.model import MISSED_WINDOW_SEC
 from changewatch.operators.freshness import FRESHNESS_COLUMNS
@@ -73,7 +74,7 @@ def stream_run_ledger(
     status = F.col("status")
     rank = F.when(status.isin("OK", "ERROR"), 2).when(status == "RUNNING", 1).otherwise(0)
     row = F.struct(*[F.col(c) for c in model.RUN_COLUMNS])
-    content = F.when(F.col("run_id").isNull(), F.sha2(F.to_json(row), 256))
+    content = F.when(F.col("run_id").isNull(), row_fingerprint(runs, model.RUN_COLUMNS))
     agg = runs.groupBy(F.col("run_id"), content.alias("_content")).agg(
         F.max(F.struct(rank.alias("k"), F.col("finished_at").alias("f"), row.alias("r"))).alias("_b"),
         F.count(F.lit(1)).alias("_n"),
