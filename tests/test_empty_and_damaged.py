@@ -35,13 +35,14 @@ def test_error_texts_stay_whole(spark):
 
 
 def test_seeding_reports_an_unreadable_source(spark, data_root, state_dir):
-    from changewatch.plans.jobs import FACT_FEED, FLAGGED_SOURCE, _frames, _times
+    from changewatch.plans.jobs import FACT_FEED, FLAGGED_SOURCE, _frames
 
     def unreadable():
         raise OSError("source is unreadable (made up for the test)")
 
     folder = f"{data_root}/sf0.001"
-    store, start = StateStore(spark, state_dir), _times(spark, folder)[0]
+    store = StateStore(spark, state_dir)
+    start = spark.read.parquet(f"{folder}/skill_snapshots.parquet").selectExpr("min(snapshot_at) AS t").first().t
     frames = dict(_frames(spark, folder), **{FLAGGED_SOURCE.name: unreadable})
     with pytest.raises(RuntimeError, match="unreadable"):
         monitor.seed(store, frames, [FLAGGED_SOURCE, FACT_FEED], start)
