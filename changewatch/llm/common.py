@@ -27,6 +27,22 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, counts: DataFrame, on: list[str], by: str, total: int) -> DataFrame:
+    """`rows` with what `lookup` holds for their key `on`; frequent keys are dealt over several tasks.
+
+    `lookup` has one row for each key, and `counts` tells in `n` how many of the `total` rows have it. A key
+    with more than a task's fair share of them is split by a hash of `by`, and its lookup row goes to each
+    part. Such keys are fewer than tasks, which bounds their broadcast. Rows that `lookup` lacks are left out.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.floor(F.col("n") * tasks / max(total, 1)).cast("int") + 1
+    frequent = F.broadcast(counts.select(*on, parts.alias("parts")).where("parts > 1"))
+    count = F.coalesce("parts", F.lit(1))
+    dealt = rows.join(frequent, on, "left").withColumn("part", F.pmod(F.xxhash64(by), count).cast("int"))
+    copied = lookup.join(frequent, on, "left").withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("parts").join(copied.drop("parts"), [*on, "part"]).drop("part")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of undirected `links` (a, b): one row (node, component) per node.
 
@@ -38,10 +54,11 @@ def components(links: DataFrame) -> DataFrame:
     edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
-        small = large.join(least, "a").where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        total = edges.count()
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count_if(F.col("b") > F.col("a")).alias("n"))
+        large = join_spread(both.where("b > a"), least.drop("n"), least, ["a"], "b", total).select(F.col("b").alias("a"), F.col("root").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("root"), F.count("*").alias("n"))
+        small = join_spread(large, least.drop("n"), least, ["a"], "b", total).where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         after = cut_lineage(small.union(least.select("a", F.col("root").alias("b"))).distinct())
         chained = after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count()
         twice = after.groupBy("a").count().where("count > 1").limit(1).count()

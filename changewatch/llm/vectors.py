@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.llm.common import components, cut_lineage, table
+from changewatch.llm.common import components, cut_lineage, join_spread, table
 
 COSINE = 0.9
 PROJECTIONS = 32
@@ -109,7 +109,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     valid = rows.where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     classes = cut_lineage(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    members = valid.join(classes.withColumnRenamed("vec_id", "first"), "embedding").select("vec_id", "first", "copies")
+    firsts, counts = classes.withColumnRenamed("vec_id", "first"), classes.withColumnRenamed("copies", "n")
+    members = join_spread(valid, firsts, counts, ["embedding"], "vec_id", valid.count()).select("vec_id", "first", "copies")
     blocks = max(1, -(-classes.count() // _BLOCK))
     mine = classes.withColumns({"size": F.size("embedding"), "block": F.pmod(F.hash("vec_id"), F.lit(blocks))})
     sent = mine.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
