@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changewatch.llm.common import components, cut_lineage, mixed, random_words, slices, table, word_codes
+from changewatch.llm.common import components, cut_lineage, join_spread, mixed, random_words, slices, table, word_codes
 
 SHINGLE_WORDS = 5
 #: Links need this share of common shingles, in percent of all shingles of both.
@@ -104,7 +104,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `pairs` (a, b) whose full sets are similar enough."""
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     common = F.size(F.array_intersect("left", "right"))
-    compared = pairs.join(left, "a").join(right, "b")
+    counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
+    compared = join_spread(pairs, left, counts, ["a"], "b", pairs.count()).join(right, "b")
     compared = compared.select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("either"))
     return compared.where(F.col("common") * 100 >= F.col("either") * percent).select("a", "b")
 
@@ -171,13 +172,14 @@ def link_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = cut_lineage(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>"))
     filled = sketch.where("n_shingles > 0 and doc_id is not null")
-    same = ["n_shingles", "sum_a", "sum_b"]
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    members = filled.select("doc_id", *same).join(classes, same).select("doc_id", "first")
+    same, total = ["n_shingles", "sum_a", "sum_b"], filled.count()
+    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    members = join_spread(filled.select("doc_id", *same), classes, classes, same, "doc_id", total).select("doc_id", "first")
     heads = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     buckets = heads.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    tried = cut_lineage(buckets.join(shared, "bucket").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct())
+    met = join_spread(buckets, shared, shared, ["bucket"], "doc_id", total * PERMUTATIONS // 2)
+    tried = cut_lineage(met.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct())
     involved = tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(sets.mapInArrow(_sets, "doc_id long, shingles array<long>"))
