@@ -60,10 +60,10 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("root"), F.count("*").alias("n"))
         small = join_spread(large, least.drop("n"), least, ["a"], "b", total).where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
         after = cut_lineage(small.union(least.select("a", F.col("root").alias("b"))).distinct())
-        chained = after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi").limit(1).count()
-        twice = after.groupBy("a").count().where("count > 1").limit(1).count()
+        ends = after.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
+        ends = ends.union(after.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
         edges = after
-        if not chained and not twice:
+        if ends.where("out + into > 1 and out > 0").isEmpty():
             break
     roots = edges.select("b").distinct()
     return edges.toDF("node", "component").union(roots.select(F.col("b"), F.col("b")))

@@ -141,11 +141,10 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _link_rest(tried: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that the compared pairs `tried` missed: between documents of a family in different components."""
+def _link_rest(tried: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that the compared pairs `tried` missed: between documents of a family in different `groups`."""
     families = components(tried).toDF("doc_id", "family")
-    groups = components(links).toDF("doc_id", "component")
-    placed = cut_lineage(families.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    placed = cut_lineage(families.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("family").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.count("*").alias("parts")
@@ -183,8 +182,9 @@ def link_near_copies(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     involved = tried.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(sets.mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    links = cut_lineage(_confirmed(tried, sets, percent))
-    links = links.union(_link_rest(tried, links, sets, percent)).union(members.where("doc_id <> first"))
+    # stars of the groups found so far stand in for their links, so that the last search takes few passes
+    stars = components(_confirmed(tried, sets, percent))
+    links = stars.toDF("a", "b").union(_link_rest(tried, stars, sets, percent)).union(members.where("doc_id <> first"))
     groups = components(links).withColumnRenamed("node", "doc_id")
     found = sketch.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
