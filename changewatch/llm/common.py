@@ -43,23 +43,29 @@ def join_spread(rows: DataFrame, lookup: DataFrame, counts: DataFrame, on: list[
     return dealt.drop("parts").join(copied.drop("parts"), [*on, "part"]).drop("part")
 
 
+#: Links that a task of a pass of `components` takes.
+_EDGES = 200_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of undirected `links` (a, b): one row (node, component) per node.
 
     `component` is the smallest node that can be reached. Every pass replaces each node's links by
     links to its smallest neighbour (larger neighbours first, then smaller ones), which halves
     paths and never gathers a node's neighbours in one place. It ends when each node's only link
-    leads to the root of a star. Links with a null end are ignored.
+    leads to the root of a star. Links with a null end are ignored. As the links dwindle, so do the
+    tasks of a pass, each of which takes about `_EDGES` of them.
     """
     edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
         total = edges.count()
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count_if(F.col("b") > F.col("a")).alias("n"))
-        large = join_spread(both.where("b > a"), least.drop("n"), least, ["a"], "b", total).select(F.col("b").alias("a"), F.col("root").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("root"), F.count("*").alias("n"))
+        tasks = total // _EDGES + 1
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"), F.count_if(F.col("b") > F.col("a")).alias("n")).coalesce(tasks)
+        large = join_spread(both.where("b > a"), least.drop("n"), least, ["a"], "b", total).select(F.col("b").alias("a"), F.col("root").alias("b")).coalesce(tasks)
+        least = large.groupBy("a").agg(F.min("b").alias("root"), F.count("*").alias("n")).coalesce(tasks)
         small = join_spread(large, least.drop("n"), least, ["a"], "b", total).where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-        after = cut_lineage(small.union(least.select("a", F.col("root").alias("b"))).distinct())
+        after = cut_lineage(small.coalesce(tasks).union(least.select("a", F.col("root").alias("b"))).distinct().coalesce(tasks))
         ends = after.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into"))
         ends = ends.union(after.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
         edges = after

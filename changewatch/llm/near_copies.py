@@ -147,10 +147,10 @@ def _link_rest(tried: DataFrame, groups: DataFrame, sets: DataFrame, percent: in
     placed = cut_lineage(families.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     parts = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("family").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.count("*").alias("parts")
-    ).where("parts > 1 and n > 2")
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"), F.count("*").alias("split_in")
+    ).where("split_in > 1 and n > 2")
     blocks = lambda rows: F.ceil(rows / F.lit(_BLOCK)).cast("int")
-    rows = placed.join(split, "family").withColumns({"lefts": blocks(F.col("n") - F.col("most")), "rights": blocks(F.col("n"))})
+    rows = join_spread(placed, split, split, ["family"], "doc_id", placed.count()).withColumns({"lefts": blocks(F.col("n") - F.col("most")), "rights": blocks(F.col("n"))})
     mine = lambda count: F.pmod(F.hash("doc_id"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     left = rows.where("component <> main").select("family", "doc_id", "component", F.lit(0).alias("side"), mine("lefts").alias("l"), every("rights").alias("r"))
