@@ -37,6 +37,11 @@ from changewatch.plans.state import StateStore, cycle_id
 from changewatch.sources.scan import normalize, rows_at
 from changewatch.sources.validation import schema_problems
 
+#: The shape of :func:`~changewatch.sources.scan.normalize`.
+SRC_SCHEMA = (
+    "target_table string, snapshot_at timestamp_ntz, row_pk string, source_ts timestamp_ntz, cdc_status string"
+)
+
 SourceInput = DataFrame | Callable[[], DataFrame]
 
 
@@ -66,13 +71,35 @@ def load_sources(
     return good, failed
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, so every later step sees the same rows.
+def read_once(
+    store: StateStore, good: Mapping[str, DataFrame], specs: Sequence[TableSpec], as_of: dt.datetime
+) -> tuple[DataFrame, list[TableSpec], list[TableOutcome], str]:
+    """Store what every source shows at ``as_of``, so that all later steps see the same rows.
 
-    A cached frame could be recomputed from a source that has changed since;
-    the checkpoint lives in ``spark.checkpoint.dir`` and survives executor loss.
+    Returns the stored rows, the specs read, the failures and the folder to
+    :func:`~StateStore.drop` after the commit. Sources are read in one job; if
+    that fails, each is read by itself, so one that breaks in mid-read is left
+    out and the others stay whole.
     """
-    return df.checkpoint(eager=True)
+    folder = store.new_folder("_reads")
+    parts = {s.name: normalize(rows_at(good[s.name], s, as_of), s) for s in specs}
+    paths, read, failed = [], list(specs), []
+    try:
+        if parts:
+            _union(list(parts.values())).write.parquet(f"{folder}/all")
+            paths.append(f"{folder}/all")
+    except Exception:
+        read = []
+        for number, spec in enumerate(specs):
+            try:
+                parts[spec.name].write.parquet(f"{folder}/{number}")
+                paths.append(f"{folder}/{number}")
+                read.append(spec)
+            except Exception as exc:
+                failed.append(TableOutcome(spec.name, False, f"{type(exc).__name__}: {exc}"))
+    reader = store.spark.read.schema(SRC_SCHEMA)
+    src = reader.parquet(*paths) if paths else store.spark.createDataFrame([], SRC_SCHEMA)
+    return src, read, failed, folder
 
 
 def with_change_ids(events: DataFrame, cycle: str) -> DataFrame:
@@ -175,31 +202,35 @@ def seed(
     spark = store.spark
     cycle = cycle_id(as_of, model.TASK_SEED)
     good, failed = load_sources(frames, specs)
-    ok_specs = [s for s in specs if s.name in good]
-    seen = store.read("seen_pks", before=cycle)
-    adds = []
-    snaps = []
-    for spec in ok_specs:
-        src = normalize(rows_at(good[spec.name], spec, as_of), spec)
-        if spec.is_fact:
-            adds.append(seed_fact_keys(src, seen, as_of))
-        else:
-            adds.append(seed_seen_keys(src, seen, as_of))
-        if spec.sweep:
-            snaps.append(
-                src.filter(F.col("row_pk").isNotNull())
-                .select("target_table", F.col("row_pk").alias("pk_value"))
-                .distinct()
-                .withColumn("snapshot_at", ts_lit(as_of))
-            )
-    added = _union(adds)
-    if added is not None:
-        store.write("seen_pks", added, cycle)
-    if snaps:
-        store.write("pk_snapshot", _union(snaps), cycle)
-    wm = init_watermarks(_watch(spark, ok_specs), store.watermarks(before=cycle), as_of)
-    store.write("watermark_state", wm, cycle)
-    store.commit(cycle, [s.name for s in ok_specs], model.TASK_SEED, as_of)
+    stored, ok_specs, broken, folder = read_once(store, good, [s for s in specs if s.name in good], as_of)
+    failed += broken
+    try:
+        seen = store.read("seen_pks", before=cycle)
+        adds = []
+        snaps = []
+        for spec in ok_specs:
+            src = stored.filter(F.col("target_table") == spec.name)
+            if spec.is_fact:
+                adds.append(seed_fact_keys(src, seen, as_of))
+            else:
+                adds.append(seed_seen_keys(src, seen, as_of))
+            if spec.sweep:
+                snaps.append(
+                    src.filter(F.col("row_pk").isNotNull())
+                    .select("target_table", F.col("row_pk").alias("pk_value"))
+                    .distinct()
+                    .withColumn("snapshot_at", ts_lit(as_of))
+                )
+        added = _union(adds)
+        if added is not None:
+            store.write("seen_pks", added, cycle)
+        if snaps:
+            store.write("pk_snapshot", _union(snaps), cycle)
+        wm = init_watermarks(_watch(spark, ok_specs), store.watermarks(before=cycle), as_of)
+        store.write("watermark_state", wm, cycle)
+        store.commit(cycle, [s.name for s in ok_specs], model.TASK_SEED, as_of)
+    finally:
+        store.drop(folder)
     if failed:
         # without a baseline, the next poll would report old rows as new
         store.write_runs(run_records(spark, cycle, model.TASK_SEED, failed, as_of, _now()), cycle, "1-close")
@@ -212,7 +243,6 @@ def poll_cycle(
     frames: Mapping[str, SourceInput],
     specs: Sequence[TableSpec],
     as_of: dt.datetime,
-    consistent_read: bool = True,
 ) -> DataFrame:
     """One observation of every watched table at ``as_of``; returns the events logged.
 
@@ -228,33 +258,33 @@ def poll_cycle(
     good, failed = load_sources(frames, specs)
     outcomes = [TableOutcome(s.name, s.name in good) for s in specs]
     store.write_runs(run_records(spark, cycle, model.TASK_POLL, outcomes, started, None), cycle, "0-open")
-    ok_specs = [s for s in specs if s.name in good]
+    src, ok_specs, broken, folder = read_once(store, good, [s for s in specs if s.name in good], as_of)
+    errors = {o.table: o.error for o in failed + broken}
     try:
-        events, missed = _poll_tables(store, good, ok_specs, as_of, cycle, consistent_read)
+        events, missed = _poll_tables(store, src, ok_specs, as_of, cycle)
     except Exception as exc:
-        # The joint plan failed as a whole; rerun table by table under sub-cycles.
         error = f"{type(exc).__name__}: {exc}"
-        store.write("heartbeat_log", spark.createDataFrame([], model.HEARTBEAT_LOG), cycle)
-        events, missed, ok_specs = _poll_one_by_one(store, good, ok_specs, as_of, cycle, consistent_read, failed, error)
+        final = [TableOutcome(s.name, False, errors.get(s.name, error)) for s in specs]
+        store.write_runs(run_records(spark, cycle, model.TASK_POLL, final, started, _now()), cycle, "1-close")
+        raise
+    finally:
+        store.drop(folder)
     counts = events.groupBy("target_table").agg(F.count(F.lit(1)).alias("_rows"))
-    done = {s.name for s in ok_specs}
-    errors = {o.table: o.error for o in failed}
-    final = [TableOutcome(s.name, s.name in done, errors.get(s.name)) for s in specs]
+    final = [TableOutcome(s.name, s.name not in errors, errors.get(s.name)) for s in specs]
     store.write_runs(
         run_records(spark, cycle, model.TASK_POLL, final, started, _now(), counts, missed), cycle, "1-close"
     )
     return events.select(*model.EVENT_COLUMNS)
 
 
-def _poll_tables(store, good, specs, as_of, cycle, consistent_read):
+def _poll_tables(store, src, specs, as_of, cycle):
+    """Write the cycle's heartbeats, events, keys and watermarks from the stored rows, then commit."""
     spark = store.spark
     if not specs:
-        empty = spark.createDataFrame([], model.CHANGE_LOG)
-        return empty, None
-    parts = [normalize(rows_at(good[s.name], s, as_of), s) for s in specs]
-    src = _union(parts)
-    if consistent_read:
-        src = materialize(src)
+        # an earlier attempt of this cycle may have left some
+        store.write("heartbeat_log", spark.createDataFrame([], model.HEARTBEAT_LOG), cycle)
+        store.commit(cycle, [], model.TASK_POLL, as_of)
+        return spark.createDataFrame([], model.CHANGE_LOG), None
     hb = heartbeat_ids(heartbeat(spark, src, specs, as_of), cycle)
     store.write("heartbeat_log", hb, cycle)
     hb = store.read_raw("heartbeat_log").filter(F.col("cycle") == cycle)
@@ -304,29 +334,11 @@ def _poll_tables(store, good, specs, as_of, cycle, consistent_read):
     return written.select(*model.CHANGE_LOG_COLUMNS), missed
 
 
-def _poll_one_by_one(store, good, specs, as_of, cycle, consistent_read, failed, error):
-    ok, events, missed = [], [], []
-    for spec in specs:
-        sub = f"{cycle}-{spec.name}"
-        try:
-            e, m = _poll_tables(store, good, [spec], as_of, sub, consistent_read)
-            ok.append(spec)
-            events.append(e)
-            missed.append(m)
-        except Exception as exc:
-            failed.append(TableOutcome(spec.name, False, f"{type(exc).__name__}: {exc}"))
-    spark = store.spark
-    ev = _union(events) if events else spark.createDataFrame([], model.CHANGE_LOG)
-    ms = _union([m for m in missed if m is not None])
-    return ev, ms, ok
-
-
 def delete_sweep(
     store: StateStore,
     frames: Mapping[str, SourceInput],
     specs: Sequence[TableSpec],
     as_of: dt.datetime,
-    consistent_read: bool = True,
 ) -> DataFrame:
     """Log keys of the stored snapshot that vanished, then refresh the snapshot.
 
@@ -342,31 +354,29 @@ def delete_sweep(
     good, failed = load_sources(frames, swept)
     outcomes = [TableOutcome(s.name, s.name in good) for s in swept]
     store.write_runs(run_records(spark, cycle, model.TASK_SWEEP, outcomes, started, None), cycle, "0-open")
-    ok_specs = [s for s in swept if s.name in good]
-    if ok_specs:
-        keys = _union(
-            [
-                normalize(rows_at(good[s.name], s, as_of), s).select("target_table", "row_pk")
-                for s in ok_specs
-            ]
-        )
-        if consistent_read:
-            keys = materialize(keys)
-        snap = store.snapshot(before=cycle)
+    keys, ok_specs, broken, folder = read_once(store, good, [s for s in swept if s.name in good], as_of)
+    errors = {o.table: o.error for o in failed + broken}
+    names = [s.name for s in ok_specs]
+    try:
+        snap = store.snapshot(before=cycle).filter(F.col("target_table").isin(*names) if names else F.lit(False))
         gone = vanished_keys(store.read("change_log", before=cycle))
-        events = with_change_ids(detect_silent_deletes(snap, keys, gone, as_of), cycle)
+        events = with_change_ids(detect_silent_deletes(snap, keys.select("target_table", "row_pk"), gone, as_of), cycle)
         store.write("change_log", events, cycle)
         fresh = keys.filter(F.col("row_pk").isNotNull()).select(
             "target_table", F.col("row_pk").alias("pk_value")
         ).distinct().withColumn("snapshot_at", ts_lit(as_of))
         store.write("pk_snapshot", fresh, cycle)
-        store.commit(cycle, [s.name for s in ok_specs], model.TASK_SWEEP, as_of)
-        written = store.read_raw("change_log").filter(F.col("cycle") == cycle).select(*model.CHANGE_LOG_COLUMNS)
-    else:
-        written = spark.createDataFrame([], model.CHANGE_LOG)
+        store.commit(cycle, names, model.TASK_SWEEP, as_of)
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+        final = [TableOutcome(s.name, False, errors.get(s.name, error)) for s in swept]
+        store.write_runs(run_records(spark, cycle, model.TASK_SWEEP, final, started, _now()), cycle, "1-close")
+        raise
+    finally:
+        store.drop(folder)
+    written = store.read_raw("change_log").filter(F.col("cycle") == cycle).select(*model.CHANGE_LOG_COLUMNS)
     counts = written.groupBy("target_table").agg(F.count(F.lit(1)).alias("_rows"))
-    errors = {o.table: o.error for o in failed}
-    final = [TableOutcome(s.name, s.name in good, errors.get(s.name)) for s in swept]
+    final = [TableOutcome(s.name, s.name not in errors, errors.get(s.name)) for s in swept]
     store.write_runs(run_records(spark, cycle, model.TASK_SWEEP, final, started, _now(), counts), cycle, "1-close")
     return written.select(*model.EVENT_COLUMNS)
 
@@ -475,13 +485,12 @@ def replay_copies(
     df: DataFrame,
     spec: TableSpec,
     copies_per_batch: int | None = None,
-    max_batches: int | None = None,
 ) -> DataFrame:
     """Replay the monitor over every copy of a copy-series source.
 
     The first copy seeds; each later copy is polled, then swept, in batches of
     ``copies_per_batch`` copies (all at once by default). Progress is stored,
-    so a run stopped after ``max_batches`` batches resumes where it stopped
+    so a run that was stopped resumes after its last whole batch
     and the final change log is the same whatever the batch sizes.
     """
     from changewatch.sources.scan import copy_times
@@ -497,9 +506,7 @@ def replay_copies(
     todo = [t for t in times[1:] if t > through]
     size = copies_per_batch or max(len(todo), 1)
     rows = normalize(df, spec)
-    for n, start in enumerate(range(0, len(todo), size)):
-        if max_batches is not None and n >= max_batches:
-            break
+    for start in range(0, len(todo), size):
         poll_copy_batch(store, rows, [spec], todo[start : start + size])
     return store.read("change_log").select(*model.EVENT_COLUMNS)
 
@@ -512,7 +519,6 @@ def replay_feed(
     last_poll: dt.datetime,
     period_sec: int = 3600,
     polls_per_batch: int | None = None,
-    max_batches: int | None = None,
 ) -> DataFrame:
     """Replay polls of a landed fact feed every ``period_sec`` from ``first_poll`` to ``last_poll``.
 
@@ -539,9 +545,7 @@ def replay_feed(
         F.col(spec.ts_col).cast("timestamp_ntz").alias("source_ts"),
         F.col(spec.arrival_col).cast("timestamp_ntz").alias("arrived_at"),
     )
-    for n, start in enumerate(range(0, len(polls), size)):
-        if max_batches is not None and n >= max_batches:
-            break
+    for start in range(0, len(polls), size):
         batch = polls[start : start + size]
         cycle = cycle_id(batch[-1], "feed")
         res = poll_feed(rows, store.read("seen_pks", before=cycle), batch[0], batch[-1], period_sec)

@@ -19,6 +19,7 @@ One writer per state folder is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -59,6 +60,7 @@ class StateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -149,6 +151,18 @@ class StateStore:
         cols = [f.name for f in SCHEMAS[name].fields]
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/cycle={cycle}")
 
+    def new_folder(self, name: str) -> str:
+        """A path below ``name`` that nothing else uses; :meth:`drop` removes it."""
+        folder = f"{self.path(name)}/{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def drop(self, folder: str) -> None:
+        """Remove a folder that :meth:`new_folder` of this store named."""
+        self._made.remove(folder)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def write_runs(self, df: DataFrame, cycle: str, phase: str) -> None:
         """Write run records of ``cycle``: phase ``0-open`` first, ``1-close`` last."""
         cols = [f.name for f in model.RUN_LOG.fields]

@@ -13,6 +13,24 @@ from tests import brute
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 
+class Stopped(Exception):
+    pass
+
+
+def stopping_store(spark, root, kind, batches):
+    """A store whose user is stopped right after committing so many batches of a kind."""
+    store = StateStore(spark, root)
+    commit, left = store.commit, iter(range(batches - 1, -1, -1))
+
+    def counted(cycle, tables, task_kind, through):
+        commit(cycle, tables, task_kind, through)
+        if task_kind == kind and next(left) == 0:
+            raise Stopped
+
+    store.commit = counted
+    return store
+
+
 def _events(df):
     return [
         (r.change_type, r.row_pk, r.source_lastupdateddate, r.cdcstatus_observed, r.observed_at, r.observation_latency_sec)
@@ -39,9 +57,11 @@ def test_copy_replay_resumes_with_same_log(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     df = read_table(spark, data_dir, "skill_snapshots")
     whole = _events(jobs.replay_snapshot_polls_job(spark, data_dir, str(tmp_path / "whole")))
-    store = StateStore(spark, str(tmp_path / "parts"))
-    monitor.replay_copies(store, df, FLAGGED_SOURCE, copies_per_batch=3, max_batches=1)
-    monitor.replay_copies(store, df, FLAGGED_SOURCE, copies_per_batch=1, max_batches=2)
+    root = str(tmp_path / "parts")
+    for size, batches in ((3, 1), (1, 2)):
+        with pytest.raises(Stopped):
+            monitor.replay_copies(stopping_store(spark, root, "copies", batches), df, FLAGGED_SOURCE, copies_per_batch=size)
+    store = StateStore(spark, root)
     resumed = _events(monitor.replay_copies(store, df, FLAGGED_SOURCE, copies_per_batch=4))
     assert_same(resumed, whole)
     runs = store.read("run_log")
@@ -65,8 +85,9 @@ def test_feed_replay_resumes_with_same_events(spark, data_root, tmp_path):
     end = reports.HISTORY_END
     start = end - dt.timedelta(days=7)
     whole = _feed_events(monitor.replay_feed(StateStore(spark, str(tmp_path / "a")), df, FACT_FEED, start, end))
+    with pytest.raises(Stopped):
+        monitor.replay_feed(stopping_store(spark, str(tmp_path / "b"), "feed", 2), df, FACT_FEED, start, end, polls_per_batch=24)
     store = StateStore(spark, str(tmp_path / "b"))
-    monitor.replay_feed(store, df, FACT_FEED, start, end, polls_per_batch=24, max_batches=2)
     resumed = _feed_events(monitor.replay_feed(store, df, FACT_FEED, start, end, polls_per_batch=50))
     assert_same(resumed, whole)
     assert store.read("heartbeat_log").count() == 168
@@ -168,6 +189,36 @@ def test_a_failing_source_does_not_stop_the_other(spark, data_root, state_dir):
     assert sorted(store.snapshot().collect()) == before
 
 
+def test_a_source_that_breaks_in_mid_read(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    t, frames, specs = _times(spark, data_dir), _frames(spark, data_dir), [FLAGGED_SOURCE, FACT_FEED]
+    copies = frames[FLAGGED_SOURCE.name]
+    fails = F.when(F.col("candskillid") % 7 == 0, F.raise_error(F.lit("connection lost (made up for the test)")).cast("string"))
+    broken = dict(frames, **{FLAGGED_SOURCE.name: copies.withColumn("cdcstatus", fails.otherwise(F.col("cdcstatus")))})
+    clean, store = StateStore(spark, str(tmp_path / "clean")), StateStore(spark, str(tmp_path / "retried"))
+    for s in (clean, store):
+        monitor.seed(s, frames, specs, t[0])
+    monitor.poll_cycle(store, broken, specs, t[1])
+    before = sorted(store.snapshot().collect())
+    lost = dict(frames, **{FLAGGED_SOURCE.name: copies.withColumn("lastupdateddate", fails.cast("timestamp_ntz"))})
+    monitor.delete_sweep(store, lost, specs, t[1])
+    assert sorted(store.snapshot().collect()) == before
+    ledger = {(r.target_table, r.task_kind): r for r in reports.runs.run_ledger(store.read("run_log")).collect()}
+    assert {k: r.status for k, r in ledger.items()} == {
+        (FLAGGED_SOURCE.name, model.TASK_POLL): "ERROR",
+        (FLAGGED_SOURCE.name, model.TASK_SWEEP): "ERROR",
+        (FACT_FEED.name, model.TASK_POLL): "OK",
+    }
+    assert "connection lost" in ledger[(FLAGGED_SOURCE.name, model.TASK_POLL)].error_msg
+    assert {r.target_table for r in store.read("change_log").collect()} == {FACT_FEED.name}
+    for s in (clean, store):
+        monitor.poll_cycle(s, frames, specs, t[1])
+        monitor.delete_sweep(s, frames, specs, t[1])
+    for name in ("change_log", "seen_pks", "watermark_state", "pk_snapshot", "heartbeat_log"):
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, clean.read(name).collect())), name
+    assert not list((tmp_path / "retried/_reads").iterdir())
+
+
 def test_log_append_keeps_the_log_and_adds_unique_ids(spark, data_root, state_dir):
     data_dir = f"{data_root}/sf0.01"
     out = jobs.log_append_job(spark, data_dir, state_dir)
