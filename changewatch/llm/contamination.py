@@ -1,9 +1,10 @@
 """Benchmark decontamination: finds test questions in documents, also with other numbers, names or units.
 
 Texts are brought to templates: numbers, capitalised words and units of measure become typed
-placeholders. Windows of eight template words, every fourth one of a document and all of the benchmark's,
-are joined by hash. Where they meet, the whole question is laid over the document: most of its template
-has to match, and its replaced values must be consistent, one new value for each old one and back.
+placeholders. Windows of eight template words, and five for short questions, start at every word of the
+documents and of the benchmark and are joined by hash. Where a run of equal windows begins, the whole
+question is laid over the document: most of its template has to match, and its replaced values must be
+consistent, one new value for each old one and back.
 
 Everything is DataFrame functions; the benchmark's windows are broadcast while they are few.
 """
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from changewatch.llm.common import table
 
-WINDOW, STRIDE = 8, 4
-#: Words of a window that have to be no placeholders.
-LITERAL = 4
+#: Words of a window, and of a second kind for questions too short for a long one on either side of a changed word.
+WINDOW, SHORT_WINDOW = 8, 5
+#: Words of a window of either kind that have to be no placeholders.
+LITERAL, SHORT_LITERAL = 4, 3
 #: Share of a question's template that a document has to hold.
 COVERAGE = 0.8
 #: Most windows of a benchmark that are broadcast.
@@ -52,11 +54,9 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Hashes of the windows that start at each `stride`-th word, in order."""
-    last = F.size(template) - WINDOW
-    hashes = F.transform(F.sequence(F.lit(0), last, F.lit(stride)), lambda i: F.xxhash64(F.slice(template, i + 1, WINDOW)))
-    return F.when(last >= 0, hashes)
+def _hashes(words: Column, size: Column | int) -> Column:
+    """A hash of the `size` words from each word on; fewer at the end."""
+    return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, size)))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -64,23 +64,34 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
 
     One row per document and question: doc_id, item_id, coverage (share of the question's words whose
     template matches) and n_replaced (values that differ). Clean documents have no row. Questions need
-    at least eleven words, as shorter ones may stand between the windows, and a run of eleven that the
-    document keeps in template. Repeated rows of either table change nothing; null texts match nothing.
+    at least eleven words, and a window that the document keeps in template. Repeated rows of either table
+    change nothing; null texts match nothing.
     """
     placeholder = lambda word: word.isin(_NUMBER, _NAME, _UNIT)
-    items = benchmark.select("item_id", _words("text").alias("item")).where(F.size("item") >= WINDOW + STRIDE - 1).distinct()
+    items = benchmark.select("item_id", _words("text").alias("item")).where(F.size("item") >= 2 * SHORT_WINDOW + 1).distinct()
     items = items.withColumn("item_template", F.transform("item", _template))
-    windows = items.select("item_id", "item", "item_template", F.posexplode(_let(F.col("item_template"), lambda template: _windows(template, 1))).alias("item_at", "window"))
-    literal = F.size(F.filter(F.slice("item_template", F.col("item_at") + 1, WINDOW), lambda word: ~placeholder(word)))
-    windows = windows.where(literal >= LITERAL).drop("item_template")
+    sizes = F.when(F.size("item") > 2 * WINDOW, F.array(F.lit(WINDOW))).otherwise(F.array(F.lit(WINDOW), F.lit(SHORT_WINDOW)))
+    items = items.withColumn("size", F.explode(sizes))
+    literal = F.when(F.col("size") == WINDOW, LITERAL).otherwise(SHORT_LITERAL)
+    usable = lambda hashed, i: F.when(
+        (i + F.col("size") <= F.size("item"))
+        & (F.size(F.filter(F.slice("item_template", i + 1, F.col("size")), lambda word: ~placeholder(word))) >= literal),
+        hashed,
+    )
+    items = items.withColumn("hashes", F.transform(_hashes(F.col("item_template"), F.col("size")), usable))
+    windows = items.select("item_id", "item", "hashes", F.posexplode("hashes").alias("item_at", "window")).where("window is not null")
+    windows = windows.withColumn("before", F.get("hashes", F.col("item_at") - 1)).drop("hashes")
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    hashes = lambda words: _let(F.transform(words, _template), lambda template: _windows(template, STRIDE))
-    texts = documents.select("doc_id", _words("text").alias("words"), _let(_words("text"), hashes).alias("windows"))
-    met = texts.select("doc_id", "words", F.posexplode_outer("windows").alias("place", "window")).join(windows, "window")
+    texts = documents.select("doc_id", _words("text").alias("words"))
+    both = lambda template: F.concat(_hashes(template, WINDOW), _hashes(template, SHORT_WINDOW))
+    texts = texts.select("doc_id", "words", _let(F.transform("words", _template), both).alias("hashes"))
+    met = texts.select("doc_id", "words", "hashes", F.posexplode("hashes").alias("at", "window")).join(windows, "window")
+    met = met.where(~F.col("before").eqNullSafe(F.get("hashes", F.col("at") - 1)) | F.col("before").isNull())
+    met = met.withColumn("place", F.col("at") % F.size("words"))
 
-    shift = F.col("place") * STRIDE - F.col("item_at")
+    shift = F.col("place") - F.col("item_at")
     laid = F.transform("item", lambda word, i: F.struct(word.alias("old"), F.get("words", i + shift).alias("new")))
     same = F.filter(laid, lambda pair: _template(pair["old"]) == _template(pair["new"]))
     slots = lambda pairs: F.array_distinct(F.filter(pairs, lambda pair: placeholder(_template(pair["old"]))))

@@ -26,6 +26,20 @@ def test_finds_questions_and_leaves_others(spark):
     assert {(row.doc_id, row.item_id, row.n_replaced) for row in found} == {(1, 10, 0), (2, 10, 5), (4, 10, 0)}
 
 
+def _found(spark, texts, *questions):
+    """The numbers of the `texts` that hold one of the `questions`."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {row.doc_id for row in find_contamination(documents, benchmark).collect()}
+
+
+def test_finds_one_altered_word_at_every_place(spark):
+    for length in (11, 15, 17):
+        question = [f"{letter}word" for letter in "abcdefghijklmnopq"[:length]]
+        altered = [" ".join([*["so"] * offset, *question[:at], "other", *question[at + 1 :], "then"]) for offset in range(4) for at in range(length)]
+        assert _found(spark, altered, " ".join(question)) == set(range(len(altered)))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_contamination(empty, spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).count() == 0
