@@ -1,14 +1,16 @@
 """Licence scan: licence notices in documents, by fixed phrases and by set similarity.
 
-A phrase counts wherever its words stand consecutively. Beyond that, every text block that holds
-enough of the words of a licence notice gets the notice's label, which finds notices with changed,
-missing or added words. This is an exact set-similarity join: the words of each notice are ordered
-by how many documents of the corpus hold them, rarest first, and a block is compared with a notice
-only if it passes the prefix, length and positional filters, none of which loses a match.
+A phrase counts wherever its words stand consecutively. Beyond that, a document gets the label of
+every licence notice of which 64 consecutive words hold enough, wherever its lines end. This finds
+notices with changed, missing or added words. It is an exact set-similarity join: the words of each
+notice are ordered by how many documents of the corpus hold them, rarest first, and a document is
+searched for a notice only if it passes the prefix, length and positional filters, none of which
+loses a match.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from math import ceil
 
@@ -37,12 +39,12 @@ NOTICES = {
 
 #: Least share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.8
-#: Words in a block: lines are cut into blocks of this size that overlap by half.
+#: Words in a block: one starts at every word of the text.
 BLOCK_WORDS = 64
 
-#: A-Z in lower case; line ends stay; all other ASCII but digits and a-z become spaces.
+#: A-Z in lower case; all other ASCII but digits and a-z become spaces.
 _FOLD = bytes(
-    c + 32 if 65 <= c <= 90 else c if c == 10 or 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
+    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
 
 _SCHEMA = (
@@ -51,8 +53,8 @@ _SCHEMA = (
 )
 
 
-def _lines(text: str | None) -> list[list[bytes]]:
-    return [line.split() for line in (text or "").encode("utf-8", "replace").translate(_FOLD).split(b"\n")]
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
 
 
 def _word_counts(documents: DataFrame, words: frozenset[bytes]) -> dict[bytes, int]:
@@ -62,7 +64,7 @@ def _word_counts(documents: DataFrame, words: frozenset[bytes]) -> dict[bytes, i
         counts = dict.fromkeys(words, 0)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for word in words.intersection((text or "").encode("utf-8", "replace").translate(_FOLD).split()):
+                for word in words.intersection(_words(text)):
                     counts[word] += 1
         yield pa.RecordBatch.from_pydict({"word": list(counts), "n": pa.array(counts.values(), pa.int64())})
 
@@ -74,7 +76,7 @@ class _Notices:
     """The notices with their words in global order, and the index of their prefixes."""
 
     def __init__(self, notices: dict[str, str], counts: dict[bytes, int], containment: float):
-        sets = {label: set(_lines(text.replace("\n", " "))[0]) for label, text in notices.items()}
+        sets = {label: set(_words(text)) for label, text in notices.items()}
         every = sorted(set().union(*sets.values()), key=lambda word: (counts.get(word, 0), word))
         self.rank = {word: i for i, word in enumerate(every)}
         self.sets = {label: sorted(self.rank[word] for word in words) for label, words in sets.items() if words}
@@ -85,8 +87,12 @@ class _Notices:
                 self.prefix.setdefault(word, []).append((label, at))
         self.rare = frozenset(word for word, rank in self.rank.items() if rank in self.prefix)
 
-    def matches(self, block: list[bytes]) -> dict[str, float]:
-        ranks = sorted({self.rank[word] for word in block if word in self.rank})
+    def matches(self, text: list[bytes]) -> dict[str, float]:
+        """Labels of the notices of which a block of `text` holds enough, with the largest share in a block."""
+        if self.rare.isdisjoint(text):
+            return {}
+        places = [(at, self.rank[word]) for at, word in enumerate(text) if word in self.rank]
+        ranks = sorted({rank for _, rank in places})
         found: dict[str, float] = {}
         checked = set()
         for at, rank in enumerate(ranks):
@@ -97,11 +103,27 @@ class _Notices:
                 words, least = self.sets[label], self.least[label]
                 if 1 + min(len(words) - place, len(ranks) - at) - 1 < least:
                     continue
-                common = len(set(words).intersection(ranks))
-                if common >= least:
+                if len(set(words).intersection(ranks)) >= least and (common := self._densest(places, set(words))) >= least:
                     found[label] = common / len(words)
         return found
 
+    @staticmethod
+    def _densest(places: list[tuple[int, int]], notice: set[int]) -> int:
+        """The most distinct words of `notice` that stand in one block."""
+        places = [place for place in places if place[1] in notice]
+        inside: Counter[int] = Counter()
+        most = first = 0
+        for at, rank in places:
+            inside[rank] += 1
+            while places[first][0] <= at - BLOCK_WORDS:
+                gone = places[first][1]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                first += 1
+            most = max(most, len(inside))
+        return most
+
 
 def scan_licenses(
     documents: DataFrame,
@@ -125,8 +147,7 @@ def scan_licenses(
     needles = [(b" " + phrase.encode() + b" ", label) for phrase, label in phrases.items()]
 
     def scan(text: str | None) -> tuple:
-        lines = _lines(text)
-        words = [word for line in lines for word in line]
+        words = _words(text)
         flat, places, base = b" " + b" ".join(words) + b" ", [], set()
         for needle, label in needles:
             at = flat.find(needle)
@@ -134,13 +155,7 @@ def scan_licenses(
                 places.append(flat.count(b" ", 0, at))
                 base.add(label)
                 at = flat.find(needle, at + 1)
-        similar: dict[str, float] = {}
-        for line in lines:
-            if index.rare.isdisjoint(line):
-                continue
-            for start in range(0, max(1, len(line) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-                for label, share in index.matches(line[start : start + BLOCK_WORDS]).items():
-                    similar[label] = max(share, similar.get(label, 0.0))
+        similar = index.matches(words)
         return (
             len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | similar.keys())), 1.0 if base else max(similar.values(), default=0.0),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 from collections import Counter
 from hashlib import sha256
 
@@ -63,6 +64,19 @@ def test_license_labels(spark):
     assert got[4].labels == "" and got[5].labels == "cc-by-nc"
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    rows = []
+    for i, notice in enumerate(("mit", "bsd", "apache-2")):
+        for width in (30, 72):
+            lines = textwrap.wrap(licenses.NOTICES[notice], width)
+            rows += [(i, notice, "word " * before + "\n * ".join(["", *lines, "end"])) for before in (0, 20, 50)]
+    frame = spark.createDataFrame(rows, "doc_id long, notice string, text string")
+    for row in licenses.scan_licenses(frame).collect():
+        assert rows[row.doc_id * 6][1] in row.labels.split(",") and row.score == 1
+    apart = licenses.NOTICES["mit"].replace(" ", " word" * 9 + " ")
+    assert licenses.scan_licenses(spark.createDataFrame([(1, apart)], "doc_id long, text string")).first().labels == ""
+
+
 def test_page_texts(spark):
     article = '<nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one  two<br>three <b>f</b>our<div id="comments">me!</div></article><footer>c</footer>'
     notice = "<div>all pages of this site say these seven words</div>"
