@@ -1,10 +1,10 @@
 """Benchmark decontamination: finds test questions in documents, also with other numbers, names or units.
 
-Texts are brought to templates: numbers, capitalised words and units of measure become typed
-placeholders. Windows of eight template words, and five for short questions, start at every word of the
-documents and of the benchmark and are joined by hash. Where a run of equal windows begins, the whole
-question is laid over the document: most of its template has to match, and its replaced values must be
-consistent, one new value for each old one and back.
+Texts are brought to templates: each run of numbers or of capitalised words and each unit of measure
+becomes a typed placeholder. Windows of eight template words, and five for short questions, start at every
+word of the documents and of the benchmark and are joined by hash. Where a run of equal windows begins, the
+whole question is aligned with the document, which may have words more or less: most of its template has to
+match, and its replaced values must be consistent, one new value for each old one and back.
 
 Everything is DataFrame functions; the benchmark's windows are broadcast while they are few.
 """
@@ -22,6 +22,8 @@ WINDOW, SHORT_WINDOW = 8, 5
 LITERAL, SHORT_LITERAL = 4, 3
 #: Share of a question's template that a document has to hold.
 COVERAGE = 0.8
+#: Words that a document may have more or less between a window and another part of the question.
+DRIFT = 4
 #: Most windows of a benchmark that are broadcast.
 BROADCAST_WINDOWS = 200_000
 
@@ -54,11 +56,56 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _starts(template: Column) -> Column:
+    """Where the words of a template start, each run of numbers or of names being one."""
+    inner = lambda word, i: word.isin(_NUMBER, _NAME) & (i > 0) & (word == F.get(template, i - 1))
+    return F.filter(F.transform(template, lambda word, i: F.when(~inner(word, i), i)), lambda i: i.isNotNull())
+
+
+def _token(words: Column, starts: Column, i: Column) -> Column:
+    """The `i`-th run: its words and their template; null outside of the text."""
+    start, stop = F.get(starts, i), F.coalesce(F.get(starts, i + 1), F.size(words))
+    return F.when(start.isNotNull(), F.struct(F.slice(words, start + 1, stop - start).alias("words"), _template(F.get(words, start)).alias("template")))
+
+
 def _hashes(words: Column, size: Column | int) -> Column:
     """A hash of the `size` words from each word on; fewer at the end."""
     return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, size)))
 
 
+def _aligned(item: Column, near: Column) -> Column:
+    """For each run of `item` the place in `near` that it is aligned with, or -1: the most words in order.
+
+    `near` begins DRIFT runs before the question would. For each distance between the two texts, the
+    best alignment so far is kept: its matched words, its changes of distance (fewer are better) and its places.
+    """
+    width = 2 * DRIFT + 1
+    state = "struct<held:int,turns:int,places:array<int>>"
+    start = F.array_repeat(F.struct(F.lit(0).alias("held"), F.lit(0).alias("turns"), F.array().cast("array<int>").alias("places")), width)
+
+    def step(best: Column, i: Column) -> Column:
+        run = F.element_at(item, i + 1)
+
+        def at(old: Column, d: Column) -> Column:
+            place = i + d
+            same = F.coalesce(F.get(near, place)["template"] == run["template"], F.lit(False))
+            turned = lambda x: F.struct(x["held"].alias("held"), (x["turns"] - 1).alias("turns"), x["places"].alias("places"))
+            more = F.when(d > 0, turned(F.array_max(F.slice(best, 1, F.greatest(d, F.lit(1))))))
+            on = lambda x: F.struct(
+                (x["held"] + F.when(same, F.size(run["words"])).otherwise(0)).alias("held"),
+                x["turns"].alias("turns"),
+                F.concat(x["places"], F.array(F.when(same, place).otherwise(-1))).alias("places"),
+            )
+            less = lambda x: F.struct(x["held"].alias("held"), (x["turns"] - 1).alias("turns"), F.concat(x["places"], F.array(F.lit(-1))).alias("places"))
+            after = F.get(best, d + 1)
+            return F.greatest(_let(F.greatest(old, more), on), F.when(after.isNotNull(), less(after))).cast(state)
+
+        return F.transform(best, at)
+
+    last = F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start.cast(f"array<{state}>"), step)
+    return F.array_max(last)["places"]
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Questions of `benchmark` (item_id, text) that stand in `documents` (doc_id, text).
 
@@ -68,10 +115,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     change nothing; null texts match nothing.
     """
     placeholder = lambda word: word.isin(_NUMBER, _NAME, _UNIT)
-    items = benchmark.select("item_id", _words("text").alias("item")).where(F.size("item") >= 2 * SHORT_WINDOW + 1).distinct()
-    items = items.withColumn("item_template", F.transform("item", _template))
+    runs = lambda frame: frame.withColumn("starts", _let(F.transform("words", _template), _starts))
+    template = F.transform("starts", lambda start: _template(F.get("words", start)))
+
+    items = runs(benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= 2 * SHORT_WINDOW + 1).distinct())
+    items = items.select("item_id", F.transform("starts", lambda _, i: _token(F.col("words"), F.col("starts"), i)).alias("item"), template.alias("item_template"))
     sizes = F.when(F.size("item") > 2 * WINDOW, F.array(F.lit(WINDOW))).otherwise(F.array(F.lit(WINDOW), F.lit(SHORT_WINDOW)))
-    items = items.withColumn("size", F.explode(sizes))
+    items = items.withColumn("size", F.explode_outer(sizes))
     literal = F.when(F.col("size") == WINDOW, LITERAL).otherwise(SHORT_LITERAL)
     usable = lambda hashed, i: F.when(
         (i + F.col("size") <= F.size("item"))
@@ -79,27 +129,43 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
         hashed,
     )
     items = items.withColumn("hashes", F.transform(_hashes(F.col("item_template"), F.col("size")), usable))
-    windows = items.select("item_id", "item", "hashes", F.posexplode("hashes").alias("item_at", "window")).where("window is not null")
+    windows = items.select("item_id", "item", "hashes", F.posexplode_outer("hashes").alias("item_at", "window")).where("window is not null")
     windows = windows.withColumn("before", F.get("hashes", F.col("item_at") - 1)).drop("hashes")
     if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
-    texts = documents.select("doc_id", _words("text").alias("words"))
     both = lambda template: F.concat(_hashes(template, WINDOW), _hashes(template, SHORT_WINDOW))
-    texts = texts.select("doc_id", "words", _let(F.transform("words", _template), both).alias("hashes"))
-    met = texts.select("doc_id", "words", "hashes", F.posexplode("hashes").alias("at", "window")).join(windows, "window")
+    # Outer explodes, as others add a filter that computes the arrays once more, and for each word at that.
+    texts = runs(documents.select("doc_id", _words("text").alias("words"))).withColumn("hashes", _let(template, both))
+    met = texts.select("*", F.posexplode_outer("hashes").alias("at", "window")).join(windows, "window")
     met = met.where(~F.col("before").eqNullSafe(F.get("hashes", F.col("at") - 1)) | F.col("before").isNull())
-    met = met.withColumn("place", F.col("at") % F.size("words"))
-
-    shift = F.col("place") - F.col("item_at")
-    laid = F.transform("item", lambda word, i: F.struct(word.alias("old"), F.get("words", i + shift).alias("new")))
-    same = F.filter(laid, lambda pair: _template(pair["old"]) == _template(pair["new"]))
-    slots = lambda pairs: F.array_distinct(F.filter(pairs, lambda pair: placeholder(_template(pair["old"]))))
-    judged = _let(same, lambda pairs: F.struct((F.size(pairs) / F.size("item")).alias("coverage"), slots(pairs).alias("slots")))
-    met = met.select("doc_id", "item_id", F.inline(F.array(judged)))  # as rows, so that it is computed once
-    each = lambda side: F.size(F.array_distinct(F.transform("slots", lambda pair: pair[side])))
-    met = met.where(F.col("coverage") >= coverage).where((each("old") == F.size("slots")) & (each("new") == F.size("slots")))
-    replaced = F.size(F.filter("slots", lambda pair: pair["old"] != pair["new"]))
+
+    first = F.col("at") % F.size("starts") - F.col("item_at") - DRIFT
+    near = F.transform(F.sequence(F.lit(0), F.size("item") + 2 * DRIFT - 1), lambda i: _token(F.col("words"), F.col("starts"), first + i))
+    met = met.select("doc_id", "item_id", "item", F.explode_outer(F.array(near)).alias("near"))  # as rows, so that each is computed once
+    shared = F.size(F.array_intersect(F.transform("item", lambda run: run["template"]), F.transform("near", lambda run: run["template"])))
+    distinct = F.size(F.array_distinct(F.transform("item", lambda run: run["template"])))
+    n_words = F.aggregate("item", F.lit(0), lambda n, run: n + F.size(run["words"]))
+    met = met.withColumn("n_words", n_words).where(distinct - shared <= (1 - coverage) * F.col("n_words") + 1e-9)
+    met = met.select("*", F.explode_outer(F.array(_aligned(F.col("item"), F.col("near")))).alias("places"))
+
+    def pair(run: Column, i: Column) -> Column:
+        """Old and new value of a run; at the question's ends the document's run may go on, which is cut off."""
+        old, new = run["words"], F.get("near", F.get("places", i))["words"]
+        ends = (i == 0) | (i == F.size("item") - 1)
+        cut = ends & run["template"].isin(_NUMBER, _NAME) & (F.size(new) > F.size(old))
+        own = F.when(i == 0, F.slice(new, -F.size(old), F.size(old))).otherwise(F.slice(new, 1, F.size(old)))
+        return F.struct(run["template"].alias("kind"), old.alias("old"), F.when(cut, own).otherwise(new).alias("new"), cut.alias("cut"))
+
+    same = F.filter(F.transform("item", pair), lambda pair: pair["new"].isNotNull())
+    met = met.select("doc_id", "item_id", "n_words", F.explode_outer(F.array(same)).alias("same"))
+    held = F.aggregate("same", F.lit(0), lambda n, pair: n + F.size(pair["old"])) / F.col("n_words")
+    slots = F.array_distinct(F.filter("same", lambda pair: placeholder(pair["kind"])))
+    met = met.select("doc_id", "item_id", held.alias("coverage"), slots.alias("slots")).where(F.col("coverage") >= coverage)
+    whole = F.filter("slots", lambda pair: ~pair["cut"])  # what was cut off may belong to the value
+    each = lambda side: F.size(F.array_distinct(F.transform(whole, lambda pair: pair[side])))
+    met = met.where((each("old") == F.size(whole)) & (each("new") == F.size(whole)))
+    replaced = F.size(F.array_distinct(F.transform(F.filter("slots", lambda pair: pair["old"] != pair["new"]), lambda pair: F.struct(pair["old"], pair["new"]))))
     found = met.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (-replaced).alias("kept"))).alias("best"))
     return found.select("doc_id", "item_id", "best.coverage", (-F.col("best.kept")).alias("n_replaced"))
 

@@ -40,6 +40,12 @@ def test_finds_one_altered_word_at_every_place(spark):
         assert _found(spark, altered, " ".join(question)) == set(range(len(altered)))
 
 
+def test_finds_values_of_other_lengths_and_moved_words(spark):
+    texts = [QUESTION.replace("120", "1,200"), QUESTION.replace("Hamburg", "New York"), QUESTION.replace("passengers and", "passengers on board and")]
+    texts += [QUESTION.replace(" travels", ""), "Maths Test " + QUESTION + " Then", FILLER + QUESTION.replace("get off", "soon get off")]
+    assert _found(spark, texts, QUESTION) == set(range(len(texts)))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_contamination(empty, spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).count() == 0
