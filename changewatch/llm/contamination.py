@@ -4,7 +4,8 @@ Texts are brought to templates: each run of numbers or of capitalised words and
 becomes a typed placeholder. Windows of eight template words, and five for short questions, start at every
 word of the documents and of the benchmark and are joined by hash. Where a run of equal windows begins, the
 whole question is aligned with the document, which may have words more or less: most of its template has to
-match, and its replaced values must be consistent, one new value for each old one and back.
+match, and its replaced values must be consistent, one new value for each old one and back. Questions that
+are too short for this or mostly values are searched word for word.
 
 Everything is DataFrame functions; the benchmark's windows are broadcast while they are few.
 """
@@ -32,12 +33,15 @@ UNITS = (
     "minutes minute hours hour days day weeks week months month years year dollars dollar euros euro cents percent degrees"
 ).split()
 
-_BETWEEN = r"[\s\p{Punct}]+"
+_BETWEEN = r"[\s\p{Punct}\u2010-\u206F\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20]+"
+#: Characters of scripts without spaces (Thai, Lao, Burmese, Khmer, kana, Han), each of which is a word.
+_LONE = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 _NUMBER, _NAME, _UNIT = "0", "A", "%"
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.coalesce(F.col(text), F.lit("")), _BETWEEN), lambda word: word != "")
+    spaced = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(text, _LONE, " $1 ")).otherwise(F.col(text))
+    return F.filter(F.split(F.coalesce(spaced, F.lit("")), _BETWEEN), lambda word: word != "")
 
 
 def _template(word: Column) -> Column:
@@ -73,6 +77,30 @@ def _hashes(words: Column, size: Column | int) -> Column:
     return F.transform(words, lambda _, i: F.xxhash64(F.slice(words, i + 1, size)))
 
 
+def _meet(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """`texts` with each place `at` of their `hashes` that is a window, and the window's columns.
+
+    Many windows are first joined with the hashes alone, so that only texts that meet one are shuffled with it.
+    """
+    places = F.posexplode_outer("hashes").alias("at", "window")  # outer, as others compute the hashes twice
+    if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+        return texts.select("*", places).join(F.broadcast(windows), "window")
+    texts = texts.withColumn("text_id", F.xxhash64("doc_id", "words"))
+    hits = texts.select("text_id", places).join(windows.select("window").distinct(), "window", "left_semi").distinct()
+    return texts.join(hits.join(windows, "window"), "text_id")
+
+
+def _verbatim(texts: DataFrame, questions: DataFrame) -> DataFrame:
+    """Where all words of `questions` (item_id, words) stand in `texts` (doc_id, words) as they are."""
+    size = F.when(F.size("words") >= 8, 8).when(F.size("words") >= 4, 4).when(F.size("words") >= 2, 2).otherwise(1)
+    questions = questions.select("item_id", F.col("words").alias("item"), size.alias("size"), F.xxhash64(F.slice("words", 1, size)).alias("window"))
+    sizes = [row.size for row in questions.select("size").distinct().collect()]
+    hashes = F.concat(*(_hashes(F.col("words"), size) for size in sizes)) if sizes else F.array().cast("array<bigint>")
+    met = _meet(texts.where(F.lit(bool(sizes))).withColumn("hashes", hashes), questions)
+    met = met.where(F.slice("words", F.col("at") % F.size("words") + 1, F.size("item")) == F.col("item"))
+    return met.select("doc_id", "item_id", F.lit(1.0).alias("coverage"), F.lit(0).alias("replaced"))
+
+
 def _aligned(item: Column, near: Column) -> Column:
     """For each run of `item` the place in `near` that it is aligned with, or -1: the most words in order.
 
@@ -110,16 +138,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     """Questions of `benchmark` (item_id, text) that stand in `documents` (doc_id, text).
 
     One row per document and question: doc_id, item_id, coverage (share of the question's words whose
-    template matches) and n_replaced (values that differ). Clean documents have no row. Questions need
-    at least eleven words, and a window that the document keeps in template. Repeated rows of either table
-    change nothing; null texts match nothing.
+    template matches) and n_replaced (values that differ). Clean documents have no row. Changed questions
+    need at least eleven words, and a window that the document keeps in template; shorter ones and those
+    without enough other words than values are found as they are. Repeated rows of either table change
+    nothing; null texts match nothing.
     """
     placeholder = lambda word: word.isin(_NUMBER, _NAME, _UNIT)
     runs = lambda frame: frame.withColumn("starts", _let(F.transform("words", _template), _starts))
     template = F.transform("starts", lambda start: _template(F.get("words", start)))
 
-    items = runs(benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= 2 * SHORT_WINDOW + 1).distinct())
-    items = items.select("item_id", F.transform("starts", lambda _, i: _token(F.col("words"), F.col("starts"), i)).alias("item"), template.alias("item_template"))
+    questions = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0).distinct()
+    items = runs(questions.where(F.size("words") >= 2 * SHORT_WINDOW + 1))
+    items = items.select("item_id", "words", F.transform("starts", lambda _, i: _token(F.col("words"), F.col("starts"), i)).alias("item"), template.alias("item_template"))
     sizes = F.when(F.size("item") > 2 * WINDOW, F.array(F.lit(WINDOW))).otherwise(F.array(F.lit(WINDOW), F.lit(SHORT_WINDOW)))
     items = items.withColumn("size", F.explode_outer(sizes))
     literal = F.when(F.col("size") == WINDOW, LITERAL).otherwise(SHORT_LITERAL)
@@ -129,15 +159,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
         hashed,
     )
     items = items.withColumn("hashes", F.transform(_hashes(F.col("item_template"), F.col("size")), usable))
+    searched = items.where(F.exists("hashes", lambda hashed: hashed.isNotNull())).select("item_id", "words").distinct()
     windows = items.select("item_id", "item", "hashes", F.posexplode_outer("hashes").alias("item_at", "window")).where("window is not null")
     windows = windows.withColumn("before", F.get("hashes", F.col("item_at") - 1)).drop("hashes")
-    if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
 
     both = lambda template: F.concat(_hashes(template, WINDOW), _hashes(template, SHORT_WINDOW))
-    # Outer explodes, as others add a filter that computes the arrays once more, and for each word at that.
-    texts = runs(documents.select("doc_id", _words("text").alias("words"))).withColumn("hashes", _let(template, both))
-    met = texts.select("*", F.posexplode_outer("hashes").alias("at", "window")).join(windows, "window")
+    texts = documents.select("doc_id", _words("text").alias("words"))
+    met = _meet(runs(texts).withColumn("hashes", _let(template, both)), windows)
     met = met.where(~F.col("before").eqNullSafe(F.get("hashes", F.col("at") - 1)) | F.col("before").isNull())
 
     first = F.col("at") % F.size("starts") - F.col("item_at") - DRIFT
@@ -166,7 +194,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     each = lambda side: F.size(F.array_distinct(F.transform(whole, lambda pair: pair[side])))
     met = met.where((each("old") == F.size(whole)) & (each("new") == F.size(whole)))
     replaced = F.size(F.array_distinct(F.transform(F.filter("slots", lambda pair: pair["old"] != pair["new"]), lambda pair: F.struct(pair["old"], pair["new"]))))
-    found = met.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (-replaced).alias("kept"))).alias("best"))
+    met = met.select("doc_id", "item_id", "coverage", replaced.alias("replaced"))
+    same = questions.alias("q").join(searched.alias("s"), F.expr("q.item_id <=> s.item_id and q.words = s.words"), "left_anti")
+    met = met.union(_verbatim(texts, same))
+    found = met.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (-F.col("replaced")).alias("kept"))).alias("best"))
     return found.select("doc_id", "item_id", "best.coverage", (-F.col("best.kept")).alias("n_replaced"))
 
 

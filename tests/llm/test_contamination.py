@@ -46,6 +46,12 @@ def test_finds_values_of_other_lengths_and_moved_words(spark):
     assert _found(spark, texts, QUESTION) == set(range(len(texts)))
 
 
+def test_finds_short_and_value_dense_questions_and_other_scripts(spark):
+    questions = ["Who wrote Faust?", "Convert 5 km 300 m 20 cm to feet if 1 foot has 12 inches", "小明有三个苹果，又买了五个，一共有几个？"]
+    texts = [f"{'so ' * offset}{question} Then" for question in questions for offset in range(3)] + ["问题：" + questions[2] + "答案是八个。", "Who wrote it? Faust"]
+    assert _found(spark, texts, *questions) == set(range(len(texts) - 1))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_contamination(empty, spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).count() == 0
