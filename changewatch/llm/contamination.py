@@ -4,7 +4,8 @@ Texts are brought to templates: each run of numbers or of capitalised words and
 becomes a typed placeholder. Windows of eight template words, and five for short questions, start at every
 word of the documents and of the benchmark and are joined by hash. Where a run of equal windows begins, the
 whole question is aligned with the document, which may have words more or less: most of its template has to
-match, and its replaced values must be consistent, one new value for each old one and back. Questions that
+match, and each old value must have one new value. Two numbers or units may become the same, but two names
+may not, as that changes who or what the question is about. Questions that
 are too short for this or mostly values are searched word for word.
 
 Everything is DataFrame functions; the benchmark's windows are broadcast while they are few.
@@ -29,8 +30,8 @@ DRIFT = 4
 BROADCAST_WINDOWS = 200_000
 
 UNITS = (
-    "mm cm m km inch inches feet foot miles mile g kg mg pounds pound tons ton ml l litres liters seconds second "
-    "minutes minute hours hour days day weeks week months month years year dollars dollar euros euro cents percent degrees"
+    "mm cm m km inch inches feet foot miles mile g kg mg pounds pound tons ton ml l litres litre liters liter seconds second "
+    "minutes minute hours hour days day weeks week months month years year dollars dollar euros euro cents cent percent degrees degree"
 ).split()
 
 _BETWEEN = r"[\s\p{Punct}\u2010-\u206F\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20]+"
@@ -55,6 +56,10 @@ def _template(word: Column) -> Column:
     )
 
 
+def _singular(unit: Column) -> Column:
+    return F.when(unit == "feet", "foot").when(unit == "inches", "inch").otherwise(F.regexp_replace(unit, "s$", ""))
+
+
 def _let(value: Column, body) -> Column:
     """`body` of a value that is computed once, however often the body names it."""
     return F.element_at(F.transform(F.array(value), body), 1)
@@ -179,7 +184,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
 
     def pair(run: Column, i: Column) -> Column:
         """Old and new value of a run; at the question's ends the document's run may go on, which is cut off."""
-        old, new = run["words"], F.get("near", F.get("places", i))["words"]
+        value = lambda words: F.when(run["template"] == _UNIT, F.transform(words, _singular)).otherwise(words)
+        old, new = value(run["words"]), value(F.get("near", F.get("places", i))["words"])
         ends = (i == 0) | (i == F.size("item") - 1)
         cut = ends & run["template"].isin(_NUMBER, _NAME) & (F.size(new) > F.size(old))
         own = F.when(i == 0, F.slice(new, -F.size(old), F.size(old))).otherwise(F.slice(new, 1, F.size(old)))
@@ -191,8 +197,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
     slots = F.array_distinct(F.filter("same", lambda pair: placeholder(pair["kind"])))
     met = met.select("doc_id", "item_id", held.alias("coverage"), slots.alias("slots")).where(F.col("coverage") >= coverage)
     whole = F.filter("slots", lambda pair: ~pair["cut"])  # what was cut off may belong to the value
-    each = lambda side: F.size(F.array_distinct(F.transform(whole, lambda pair: pair[side])))
-    met = met.where((each("old") == F.size(whole)) & (each("new") == F.size(whole)))
+    names = F.filter(whole, lambda pair: pair["kind"] == _NAME)
+    each = lambda pairs, side: F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[side])))
+    met = met.where((each(whole, "old") == F.size(whole)) & (each(names, "new") == F.size(names)))
     replaced = F.size(F.array_distinct(F.transform(F.filter("slots", lambda pair: pair["old"] != pair["new"]), lambda pair: F.struct(pair["old"], pair["new"]))))
     met = met.select("doc_id", "item_id", "coverage", replaced.alias("replaced"))
     same = questions.alias("q").join(searched.alias("s"), F.expr("q.item_id <=> s.item_id and q.words = s.words"), "left_anti")

@@ -52,6 +52,13 @@ def test_finds_short_and_value_dense_questions_and_other_scripts(spark):
     assert _found(spark, texts, *questions) == set(range(len(texts) - 1))
 
 
+def test_different_values_may_become_the_same(spark):
+    hours = "if one pump fills the tank in 1 hour and another pump needs 3 hours how long do both take"
+    texts = [QUESTION.replace("120", "80").replace("300", "80"), hours.replace("1 hour", "2 days").replace("3 hours", "5 days")]
+    texts.append(hours.replace("1 hour", "2 days").replace("3 hours", "5 weeks"))  # one unit became two
+    assert _found(spark, texts, QUESTION, hours) == {0, 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_contamination(empty, spark.createDataFrame([(1, QUESTION)], "item_id long, text string")).count() == 0
