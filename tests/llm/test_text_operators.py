@@ -55,7 +55,7 @@ def test_chat_digests_of_given_conversations(spark, data_root):
 
 
 def test_license_labels(spark):
-    changed = licenses.NOTICES["bsd"].replace("redistribution", "distribution").replace(" ", ", ")
+    changed = licenses.NOTICES["bsd"][0].replace("redistribution", "distribution").replace(" ", ", ")
     rows = [(1, "Released under the MIT-License.\nX under\nthe mit license"), (2, changed), (3, None), (4, "the of and to " * 500), (5, "CC BY-NC 4.0")]
     got = {row.doc_id: row for row in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (got[1].n_base, got[1].first_word, got[1].last_word, got[1].base_labels, got[1].n_words) == (2, 1, 6, "mit", 10)
@@ -68,15 +68,36 @@ def test_license_notices_wrapped_over_lines(spark):
     rows = []
     for i, notice in enumerate(("mit", "bsd", "apache-2")):
         for width in (30, 72):
-            lines = textwrap.wrap(licenses.NOTICES[notice], width)
+            lines = textwrap.wrap(licenses.NOTICES[notice][-1], width)
             rows += [(i, notice, "word " * before + "\n * ".join(["", *lines, "end"])) for before in (0, 20, 50)]
     frame = spark.createDataFrame(rows, "doc_id long, notice string, text string")
     for row in licenses.scan_licenses(frame).collect():
         assert rows[row.doc_id * 6][1] in row.labels.split(",") and row.score == 1
-    apart = licenses.NOTICES["mit"].replace(" ", " word" * 9 + " ")
+    apart = licenses.NOTICES["mit"][0].replace(" ", " word" * 9 + " ")
     assert licenses.scan_licenses(spark.createDataFrame([(1, apart)], "doc_id long, text string")).first().labels == ""
 
 
+def test_licenses_that_share_their_words(spark):
+    rows = [(text, label) for label, texts in licenses.NOTICES.items() for text in texts]
+    rows += [
+        ("Licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "lgpl"),
+        ("licensed under the gnu general public license version 3" + " word" * 60 + " licensed under the gnu lesser general public license version 3", "gpl,lgpl"),
+    ]
+    frame = spark.createDataFrame([(i, f"some words before {text} and after") for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {row.doc_id: row.labels for row in licenses.scan_licenses(frame).collect()} == {i: label for i, (_, label) in enumerate(rows)}
+
+
+def test_long_notices_and_many_phrases(spark):
+    notice = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, "x " * 500 + notice), (2, notice[:-200]), (3, "cc by nc " * 100_000), (3, "cc by nc " * 100_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'' AS labels")
+    got = sorted((row.doc_id, row.labels, row.n_base, row.last_word) for row in licenses.scan_licenses(frame, notices={"long": (notice,)}).collect())
+    assert got == [(1, "long", 0, None), (2, "", 0, None), *[(3, "cc-by-nc", 100_000, 299_997)] * 2]
+
+
 def test_page_texts(spark):
     article = '<nav>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>one  two<br>three <b>f</b>our<div id="comments">me!</div></article><footer>c</footer>'
     notice = "<div>all pages of this site say these seven words</div>"
