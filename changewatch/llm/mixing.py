@@ -5,55 +5,53 @@ a source with weight w is released at slot floor(j / w) and due by ceil((j + 1)
 block with the earliest deadline runs next. Then every source has had less than one block more or
 less than its share after each slot.
 
-With weights in multiples of 1/Q the schedule repeats after Q slots, so it is computed for one period
-only, and each block finds its slot by a join. Numbers within a source come from counts of many small
+The schedule is computed for one period, long enough for the smallest weight to have its turn, and repeats
+from then on; each block finds its slot by a join. Numbers within a source come from counts of many small
 groups of its documents, so no source is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewatch.llm.common import table
 
-#: Slots after which the schedule repeats, at least; more sources get a longer period.
-PERIOD = 1_000
+#: Slots after which the schedule repeats: at least, and at most. A smaller weight than one in the latter counts as that.
+PERIOD, LONGEST_PERIOD = 10_000, 1_000_000
 BLOCK_BYTES = 65_536
 #: Documents in one numbered group of a source, about.
 GROUP_ROWS = 4_096
 
 
-def slot_counts(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of each source in a period: its weight's share, at least one, summing to the period."""
-    weights = {source: weight for source, weight in weights.items() if weight > 0}
-    period, total = max(period, 4 * len(weights)), sum(weights.values())
-    exact = {source: weight / total * (period - len(weights)) for source, weight in weights.items()}
-    counts = {source: 1 + int(share) for source, share in exact.items()}
-    rest = sorted(exact, key=lambda source: (int(exact[source]) - exact[source], str(source)))
-    for source in rest[: period - sum(counts.values())]:
-        counts[source] += 1
-    return counts
-
-
-def schedule(counts: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """Earliest deadline first over one period: (source, number of its block in the period, slot)."""
-    period = sum(counts.values())
-    releases: dict[int, list[tuple[int, str, int]]] = {}
-    names = {str(i): source for i, source in enumerate(sorted(counts, key=lambda source: (source is None, source or "")))}
-    for key, source in names.items():
-        for j in range(counts[source]):
-            due = -(-(j + 1) * period // counts[source])
-            releases.setdefault(j * period // counts[source], []).append((due, key, j))
-    ready: list[tuple[int, str, int]] = []
+def schedule(weights: dict[str | None, float], period: int = PERIOD) -> list[tuple[str | None, int, int]]:
+    """Earliest deadline first over one period: (source, number of its block in the period, slot).
+
+    After each slot every source has had less than one block more or less than its weight's share. Sources
+    without weight are left out.
+    """
+    sources = sorted((source for source, weight in weights.items() if weight > 0), key=lambda source: (source is None, source or ""))
+    if not sources:
+        return []
+    least = sum(max(weight, 0) for weight in weights.values()) / LONGEST_PERIOD
+    exact = [Fraction(max(weights[source], least)) for source in sources]
+    scale = max(weight.denominator for weight in exact)  # of floats, all are powers of two
+    shares = [int(weight * scale) for weight in exact]
+    total = sum(shares)
+    later = [(0, i, 0) for i in range(len(sources))]  # release, source, block
+    ready: list[tuple[int, int, int]] = []  # deadline, source, block
     slots = []
-    for slot in range(period):
-        for block in releases.get(slot, ()):
-            heapq.heappush(ready, block)
-        _, key, j = heapq.heappop(ready)
-        slots.append((names[key], j, slot))
+    for slot in range(max(period, -(-total // min(shares)))):
+        while later[0][0] <= slot:
+            _, i, block = later[0]
+            heapq.heappush(ready, (-(-(block + 1) * total // shares[i]), i, block))
+            heapq.heapreplace(later, ((block + 1) * total // shares[i], i, block + 1))
+        _, i, block = heapq.heappop(ready)
+        slots.append((sources[i], block, slot))
     return slots
 
 
@@ -91,11 +89,12 @@ def mix(documents: DataFrame, weights: dict[str | None, float], block_bytes: int
     placed = numbered.join(offsets, numbered.source.eqNullSafe(offsets.mix_source) & (numbered.mix_group == offsets.mix_of))
     placed = placed.withColumn("mix_block", F.floor((F.col("mix_start") + F.col("mix_offset")) / block_bytes))
 
-    counts = slot_counts(weights)
+    turns = schedule(weights)
+    counts = Counter(source for source, _, _ in turns)
     spark = documents.sparkSession
     kind = documents.schema["source"].dataType.simpleString()
     shares = spark.createDataFrame([*counts.items()], f"mix_source {kind}, mix_count long")
-    slots = spark.createDataFrame(schedule(counts), f"mix_source {kind}, mix_j long, mix_slot long")
+    slots = spark.createDataFrame(turns, f"mix_source {kind}, mix_j long, mix_slot long")
     placed = placed.drop("mix_source", "mix_of")
     placed = placed.join(F.broadcast(shares), placed.source.eqNullSafe(shares.mix_source), "left").drop("mix_source")
     placed = placed.withColumn("mix_period", F.floor(F.col("mix_block") / F.col("mix_count")))

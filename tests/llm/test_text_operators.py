@@ -126,13 +126,25 @@ def test_pairs_by_sums_of_squares():
     assert model.raw(row[None])[0] == pytest.approx(0.5 + model.weights @ row + pairs)
 
 
-def test_schedule_stays_within_a_block():
-    counts = mixing.slot_counts({"a": 50, "b": 31.4, "c": 0.1, None: 7, "d": 11}, 1000)
-    had, period = Counter(), sum(counts.values())
-    for source, j, slot in mixing.schedule(counts):
+@pytest.mark.parametrize("weights", [
+    {"a": 50, "b": 31.4, "c": 0.1, None: 7, "d": 11, "none": 0},
+    {"half": 0.5} | {f"s{i}": 0.5 / 249 for i in range(249)},
+    {f"s{i}": 1.3**-i for i in range(40)},
+    {"one": 3.0},
+])
+def test_schedule_stays_within_a_block_of_the_weights(weights):
+    had, total = Counter(), sum(weights.values())
+    for source, j, slot in mixing.schedule(weights):
         assert had[source] == j
         had[source] += 1
-        assert all(abs(had[s] - n * (slot + 1) / period) < 1 for s, n in counts.items())
+        if slot % 7 == 0 or slot < 500:
+            assert all(abs(had[s] - weight / total * (slot + 1)) < 1 + 1e-9 for s, weight in weights.items())
+    assert all(had[source] for source, weight in weights.items() if weight)
+
+
+def test_tiny_weights_have_their_turn():
+    had = Counter(source for source, _, _ in mixing.schedule({"all": 1.0, "tiny": 1e-30}))
+    assert had["tiny"] >= 1 and sum(had.values()) <= mixing.LONGEST_PERIOD + 2
 
 
 def test_mixture_keeps_every_row(spark, monkeypatch):
