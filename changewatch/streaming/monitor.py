@@ -13,6 +13,7 @@ from changewatch.plans.state import StateStore
 from changewatch.session import use_utc
 from changewatch.sources.scan import normalize
 from changewatch.streaming.common import emit_once, read_stream, run_to_completion
+from changewatch.streaming.watching import whole_copies
 
 
 def stream_snapshot_polls(
@@ -25,7 +26,8 @@ def stream_snapshot_polls(
 ) -> DataFrame:
     """Poll and sweep each copy of a copy-series source as it arrives; returns the change log.
 
-    Each micro-batch holds one or more whole copies. The first copy ever seen
+    Each micro-batch has to hold whole copies; one with a part of a copy is rejected
+    (:func:`~changewatch.streaming.watching.whole_copies`). The first copy ever seen
     seeds; every later copy is polled and swept, all copies of a batch in one
     job (:func:`~changewatch.plans.monitor.poll_copy_batch`). Copies at or
     before the stored progress are skipped, so a replayed batch adds nothing.
@@ -34,7 +36,7 @@ def stream_snapshot_polls(
     schema = spark.read.parquet(source_dir).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        times = sorted(r[0] for r in batch.select(spec.copy_col).distinct().collect() if r[0] is not None)
+        times = whole_copies(batch, spark.read.schema(schema).parquet(source_dir), spec.copy_col)
         if not times:
             return
         seeded = store.progress(model.TASK_SEED).filter(F.col("target_table") == spec.name).collect()

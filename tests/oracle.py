@@ -16,6 +16,7 @@ TABLES = [
     "change_log",
     "skill_snapshots",
     "activity_fact",
+    "source_copies",
 ]
 
 
