@@ -92,6 +92,14 @@ def replay_fact_polls_job(
     return monitor.replay_feed(store, feed(spark, data_dir), FACT_FEED, first, last_poll, 3600, polls_per_batch)
 
 
+def fact_poll_ledger_job(spark, data_dir, state_dir=None, polls_per_batch=None) -> DataFrame:
+    """Run record, heartbeat and watermark of every hourly poll of the fact feed over its last week."""
+    store = new_store(spark, "feed-ledger", state_dir)
+    first = HISTORY_END - dt.timedelta(days=7)
+    monitor.replay_feed(store, feed(spark, data_dir), FACT_FEED, first, HISTORY_END, 3600, polls_per_batch)
+    return monitor.feed_ledger(store, FACT_FEED)
+
+
 def insert_miss_audit_job(spark, data_dir, overlap_sec=OVERLAP_SEC) -> DataFrame:
     """Keys new to the flagged source that the copy replay never reports as inserts.
 
@@ -195,3 +203,15 @@ SELECT DISTINCT 'skill_snapshots' AS target_table, 'D' AS change_type, CAST(cand
        CAST(NULL AS TIMESTAMP) AS source_lastupdateddate, 'silent-disappear' AS cdcstatus_observed,
        (SELECT t_at FROM t1) AS observed_at, CAST(NULL AS BIGINT) AS observation_latency_sec
 FROM s0 WHERE candskillid NOT IN (SELECT candskillid FROM s1)"""
+#: What :func:`fact_poll_ledger_job` returns.
+FACT_POLL_LEDGER_SQL = f"""
+WITH polls AS (SELECT unnest(generate_series(TIMESTAMP '{HISTORY_END}' - INTERVAL 7 DAY, TIMESTAMP '{HISTORY_END}', INTERVAL 1 HOUR)) AS p),
+f AS (SELECT *, (SELECT min(p) FROM polls WHERE p >= landed_at) AS seen_at FROM activity_fact WHERE landed_at <= TIMESTAMP '{HISTORY_END}'),
+new AS (SELECT activityeventkey, seen_at FROM f WHERE activityeventkey IS NOT NULL AND actdatetime > seen_at - INTERVAL 24 HOUR),
+fired AS (SELECT seen_at AS p, count(*) AS n FROM (SELECT *, min(seen_at) OVER (PARTITION BY activityeventkey) AS first FROM new) WHERE seen_at = first GROUP BY 1),
+beats AS (SELECT p, count(f.landed_at) AS row_count, max(actdatetime) AS top FROM polls LEFT JOIN f ON seen_at <= p GROUP BY p),
+marked AS (SELECT *, coalesce(last_value(if(p > TIMESTAMP '{HISTORY_END}' - INTERVAL 7 DAY, top, NULL) IGNORE NULLS)
+    OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TIMESTAMP '2000-01-01') AS prior FROM beats)
+SELECT p AS polled_at, row_count, top AS max_source_ts, {_secs('top', 'p')} AS staleness_sec, coalesce(n, 0) AS events_logged,
+       prior AS prior_watermark, coalesce(epoch_us(top) - epoch_us(prior) > 600000000, false) AS possible_missed_window
+FROM marked LEFT JOIN fired USING (p) WHERE p > TIMESTAMP '{HISTORY_END}' - INTERVAL 7 DAY"""

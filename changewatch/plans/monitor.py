@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changewatch import model
@@ -524,8 +524,8 @@ def replay_feed(
 
     The first poll only seeds. Later polls run in batches of
     ``polls_per_batch`` (all at once by default), each writing its events, new
-    seen keys and one heartbeat per poll; progress is stored so a stopped
-    replay resumes with the same events.
+    seen keys, and for every poll a heartbeat, a watermark and a run record;
+    progress is stored so a stopped replay resumes with the same events.
     """
     step = dt.timedelta(seconds=period_sec)
     seeded = store.progress(model.TASK_SEED).filter(F.col("target_table") == spec.name).count() > 0
@@ -565,6 +565,52 @@ def replay_feed(
             "staleness_sec",
         )
         store.write("heartbeat_log", heartbeat_ids(hb, cycle), cycle)
+        beats = store.read_raw("heartbeat_log").filter(F.col("cycle") == cycle)
+        marks = _feed_watermarks(beats, store.watermarks(before=cycle))
+        store.write("watermark_state", marks.select(
+            "target_table", F.col("source_ts_column").alias("watermark_column"),
+            F.coalesce("max_source_ts", "prior_watermark").alias("last_seen_at"), F.col("observed_at").alias("updated_at"),
+        ), cycle)
+        store.write_runs(_feed_runs(marks, written), cycle, "1-close")
         store.commit(cycle, [spec.name], "feed", batch[-1])
     return store.read("change_log").select(*model.EVENT_COLUMNS)
 
+
+def _feed_watermarks(beats: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Heartbeats of successive polls with the ``prior_watermark`` of each."""
+    before = Window.partitionBy("target_table").orderBy("observed_at").rowsBetween(Window.unboundedPreceding, -1)
+    stored = watermarks.select("target_table", F.col("watermark_column").alias("source_ts_column"), "last_seen_at")
+    prior = F.coalesce(F.last("max_source_ts", ignorenulls=True).over(before), "last_seen_at", ts_lit(model.WATERMARK_FLOOR))
+    return beats.join(stored, ["target_table", "source_ts_column"], "left").withColumn("prior_watermark", prior)
+
+
+def _feed_runs(marks: DataFrame, events: DataFrame) -> DataFrame:
+    """One closed run record per poll of a feed."""
+    counts = events.groupBy("target_table", "observed_at").agg(F.count("*").alias("logged"))
+    jump = fractional_seconds_between("prior_watermark", "max_source_ts")
+    return marks.join(counts, ["target_table", "observed_at"], "left").select(
+        F.sha2(F.concat_ws("|", "target_table", F.lit(model.TASK_POLL), F.col("observed_at").cast("string")), 256).alias("run_id"),
+        "target_table",
+        F.lit(model.TASK_POLL).alias("task_kind"),
+        F.col("observed_at").alias("started_at"),
+        F.col("observed_at").alias("finished_at"),
+        F.lit("OK").alias("status"),
+        F.lit(None).cast("string").alias("error_msg"),
+        F.coalesce("logged", F.lit(0)).alias("rows_inserted_to_changelog"),
+        F.coalesce(jump > float(model.MISSED_WINDOW_SEC), F.lit(False)).alias("possible_missed_window"),
+    )
+
+
+def feed_ledger(store: StateStore, spec: TableSpec) -> DataFrame:
+    """One row per poll of a feed: what it saw, the events it logged, the watermark before it and its missed-window flag."""
+    mine = F.col("target_table") == spec.name
+    beats = store.read("heartbeat_log").filter(mine).select("observed_at", "row_count", "max_source_ts", "staleness_sec")
+    runs = store.run_ledger().filter(mine & (F.col("status") == "OK")).select(
+        F.col("started_at").alias("observed_at"), F.col("rows_inserted_to_changelog").alias("events_logged"), "possible_missed_window"
+    )
+    marks = store.visible("watermark_state").filter(mine).select("last_seen_at", "updated_at")
+    prior = F.lag("last_seen_at").over(Window.partitionBy(F.lit(spec.name)).orderBy("updated_at"))
+    marks = marks.select(F.col("updated_at").alias("observed_at"), prior.alias("prior_watermark"))
+    return beats.join(runs, "observed_at").join(marks, "observed_at").select(
+        F.col("observed_at").alias("polled_at"), "row_count", "max_source_ts", "staleness_sec", "events_logged", "prior_watermark", "possible_missed_window"
+    )

@@ -201,7 +201,9 @@ class StateStore:
 
     def watermarks(self, before: str | None = None) -> DataFrame:
         """Current ``watermark_state``: per table and column, the latest committed value."""
-        return self.latest("watermark_state", ["target_table", "watermark_column"], before)
+        marks = self.latest("watermark_state", ["target_table", "watermark_column"], before)
+        newest = F.max_by(F.struct("last_seen_at", "updated_at"), "updated_at").alias("mark")
+        return marks.groupBy("target_table", "watermark_column").agg(newest).select("target_table", "watermark_column", "mark.*")
 
     def snapshot(self, before: str | None = None) -> DataFrame:
         """Current key snapshot: per table, the keys of its latest committed sweep or seed."""

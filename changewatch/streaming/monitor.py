@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changewatch import model
 from changewatch.functions.keys import key_text
@@ -86,6 +90,51 @@ def stream_first_seen(
     return store.read_extra(name, out).select("target_table", "row_pk", "first_landed_at")
 
 
+def stream_first_seen_within(
+    spark: SparkSession,
+    source_dir: str,
+    spec: TableSpec,
+    out: str,
+    checkpoint: str,
+    hours: int = 24,
+    late: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each landing of a key that did not land in the ``hours`` before it, from a fact feed read as a stream.
+
+    Every delivery renews its key, which is forgotten once ``hours`` have passed without one; a key that
+    comes back later is reported again. So the state holds the keys of the last ``hours`` and ``late``, however long the
+    stream runs. Rows may arrive up to ``late`` after newer ones of an earlier micro-batch, but those of one key in
+    their order. Returns ``(target_table, row_pk, landed_at)``.
+    """
+    use_utc(spark)
+    schema = spark.read.parquet(source_dir).schema
+    horizon = hours * 3_600_000_000
+
+    def land(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        times = sorted({time for batch in batches for time in batch["landed"].tolist()})
+        last = state.get[0] if state.exists else None
+        before = [last, *times[:-1]]
+        state.update((max(times[-1], last or 0),))
+        state.setTimeoutTimestamp((state.get[0] + horizon) // 1_000 + 1)
+        new = [time for time, prior in zip(times, before, strict=True) if prior is None or time - prior > horizon]
+        yield pd.DataFrame({"row_pk": [key[0]] * len(new), "landed": new})
+
+    landed = F.col(spec.arrival_col).cast("timestamp")
+    rows = read_stream(spark, source_dir, schema, max_files_per_trigger).select(
+        key_text(spec.key, schema[spec.key].dataType).alias("row_pk"), landed.alias("at"), F.unix_micros(landed).alias("landed")
+    )
+    rows = rows.filter("row_pk IS NOT NULL AND landed IS NOT NULL").withWatermark("at", late)
+    found = rows.groupBy("row_pk").applyInPandasWithState(land, "row_pk string, landed long", "last long", "append", GroupStateTimeout.EventTimeTimeout)
+    found = found.select(F.lit(spec.name).alias("target_table"), "row_pk", F.timestamp_micros("landed").cast("timestamp_ntz").alias("landed_at"))
+    query = found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    query.outputMode("append").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(found.schema).parquet(out)
+
+
 def stream_change_events(
     spark: SparkSession,
     source_dir: str,

@@ -237,7 +237,8 @@ def _update_ticks(key, pdfs, state):
     """Merge a batch of one table's heartbeats into its stored series and recompute its ticks.
 
     Rows arrive unsorted and in chunks; the series is kept sorted, exact
-    repeats once, so a late heartbeat lands in its place.
+    repeats once, so a late heartbeat lands in its place. A row without times
+    ends the table's ticks, so that even a table left with none replaces its old ones.
     """
     (table,) = key
     if state.exists:
@@ -254,6 +255,7 @@ def _update_ticks(key, pdfs, state):
     allhb = allhb.drop_duplicates().sort_values(["obs", "ids"], kind="mergesort")
     state.update((allhb["obs"].tolist(), allhb["ids"].tolist(), allhb["mx"].tolist()))
     yield _ticks_of(table, allhb["obs"].to_numpy(), allhb["ids"].tolist(), allhb["mx"].to_numpy())
+    yield pd.DataFrame({"target_table": [table]}).reindex(columns=_TICK_COLUMNS).astype({"possible_missed_window": object})
 
 
 def stream_ticks(
@@ -282,14 +284,10 @@ def stream_ticks(
     name = "ticks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_extra(name, batch.withColumn("_marker", F.lit(True)), batch_cycle(batch_id))
-        touched = batch.select("target_table").distinct().withColumn("_marker", F.lit(False))
-        store.write_extra(f"{name}_tables", touched, batch_cycle(batch_id))
+        store.write_extra(name, batch, batch_cycle(batch_id))
         store.commit(batch_cycle(batch_id), ["heartbeat_log"], name, None)
 
     run_to_completion(ticks, handle, checkpoint, output_mode="update")
-    out_schema = spark.createDataFrame([], _TICK_OUT + ", _marker boolean").schema
-    touched_schema = spark.createDataFrame([], "target_table string, _marker boolean").schema
-    last = store.read_extra(f"{name}_tables", touched_schema).groupBy("target_table").agg(F.max("cycle").alias("cycle"))
-    rows = store.read_extra(name, out_schema).join(last, ["target_table", "cycle"], "left_semi")
-    return rows.select(*_TICK_COLUMNS)
+    rows = store.read_extra(name, spark.createDataFrame([], _TICK_OUT).schema)
+    last = rows.groupBy("target_table").agg(F.max("cycle").alias("cycle"))
+    return rows.join(last, ["target_table", "cycle"], "left_semi").filter("tick_observed_at IS NOT NULL").select(*_TICK_COLUMNS)
