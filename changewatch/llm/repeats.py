@@ -215,7 +215,7 @@ def _cut_out_open(length: int):
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc, text, marks in zip(*(column.to_pylist() if i < 2 else column for i, column in enumerate(batch.columns)), strict=True):
+            for doc, text, marks in zip(*(column.to_pylist() if i < 2 else column for i, column in enumerate(batch.columns[:3])), strict=True):
                 marks = marks.values
                 place, anchor, kind = (marks.field(i).to_numpy() for i in range(3))
                 first, count = place >> 8, place & 255
@@ -346,9 +346,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts(documents: DataFrame) -> DataFrame:
     """All steps read these rows, so that Spark shuffles the texts only once.
 
-    For that no step may filter them, so null gets a number of its own.
+    For that no step may filter them or leave a column out, so null gets a number of its own, and `facts`, which
+    holds whether the text is null and then all other columns, goes through every step.
     """
-    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text").repartition("doc_id")
+    others = [F.col(name).alias(f"_{i}") for i, name in enumerate(_others(documents))]
+    facts = F.struct(F.col("text").isNull().alias("no_text"), *others).alias("facts")
+    return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text", facts).repartition("doc_id")
+
+
+def _others(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name not in ("doc_id", "text")]
 
 
 def _repeated_ranges(texts: DataFrame, length: int, hot_in_batch: int, hot: int) -> DataFrame:
@@ -358,7 +365,7 @@ def _repeated_ranges(texts: DataFrame, length: int, hot_in_batch: int, hot: int)
     segments = texts.mapInArrow(_find_segments(length, hot_in_batch), _ROWS)
     compared = segments.repartition("anchor").mapInArrow(_compare_segments(hot), "doc_id long, place long, anchor long, kind int")
     marks = compared.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor", "kind")).alias("marks"))
-    cut_out = texts.join(marks, "doc_id").select("doc_id", "text", "marks").mapInArrow(_cut_out_open(length), _SHARD_ROWS)
+    cut_out = texts.join(marks, "doc_id").select("doc_id", "text", "marks", "facts").mapInArrow(_cut_out_open(length), _SHARD_ROWS)
     found = cut_out.repartition("shard").sortWithinPartitions("shard").mapInArrow(_resolve(length), _FOUND)
     merged = found.repartition("window").mapInArrow(_merge_shards, "doc_id long, first long, stop long")
     return merged.groupBy("doc_id").agg(F.collect_list(F.struct("first", "stop")).alias("ranges"))
@@ -372,9 +379,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, hot_in_batch: int
     never cross documents. A null text is empty. Rows with equal doc_id count as one document given
     more than once; rows with a null doc_id stay whole and repeat nothing. `length` is 64 to 160.
     """
-    texts = _texts(documents)
+    texts = _texts(documents.select("doc_id", "text"))
     ranges = _repeated_ranges(texts, length, hot_in_batch, hot)
-    rows = texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+    rows = texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges", "facts")
     rows = rows.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
@@ -382,13 +389,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, hot_in_batch: int
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """`documents` with all their columns, their text as `remove_repeats` leaves it, and n_chars to match.
 
-    Cut characters go as well. Documents of which nothing is left are dropped; those that were empty stay.
+    Cut characters go as well. Documents of which nothing is left are dropped; those that were empty or null stay
+    so. Each row with the same doc_id keeps its own columns.
     """
     texts = _texts(documents)
-    others = [name for name in documents.columns if name not in ("doc_id", "text")]
-    facts = documents.select("doc_id", F.struct(F.lit(1), *others).alias("facts")).dropDuplicates(["doc_id"])
-    rows = texts.join(_repeated_ranges(texts, length, HOT_IN_BATCH, HOT), "doc_id", "left").join(facts, "doc_id")
-    kinds = dict(rows.dtypes)
+    rows = texts.join(_repeated_ranges(texts, length, HOT_IN_BATCH, HOT), "doc_id", "left").select("doc_id", "text", "ranges", "facts")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -396,9 +401,11 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             kept = pa.array([data.decode("utf-8", "ignore") for data in found.column("kept").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), kept, found.column("n_removed"), batch.column(3)], ["doc_id", "text", "n_removed", "facts"])
 
-    cleaned = rows.select("doc_id", "text", "ranges", "facts").mapInArrow(clean, f"doc_id long, text string, n_removed long, facts {kinds['facts']}")
-    cleaned = cleaned.where("n_removed = 0 or text <> ''")
-    chosen = {name: F.col(f"facts.{name}") for name in others} | {name: F.col(name).cast(documents.schema[name].dataType) for name in ("doc_id", "text")}
+    cleaned = rows.mapInArrow(clean, f"doc_id long, text string, n_removed long, facts {dict(rows.dtypes)['facts']}")
+    cleaned = cleaned.where(f"doc_id <> {_NO_ID} and (n_removed = 0 or text <> '')")
+    chosen = {name: F.col(f"facts._{i}") for i, name in enumerate(_others(documents))}
+    chosen["doc_id"] = F.col("doc_id").cast(documents.schema["doc_id"].dataType)
+    chosen["text"] = F.when(~F.col("facts.no_text"), F.col("text"))
     if "n_chars" in chosen:
         chosen["n_chars"] = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(chosen["n_chars"]).cast(documents.schema["n_chars"].dataType)
     return cleaned.select(*(chosen[name].alias(name) for name in documents.columns)).union(documents.where("doc_id is null"))
