@@ -62,11 +62,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in `folder`; each result is stored as Parquet and read again."""
+    """All stages over the documents in `folder`; each result is stored as Parquet and read again.
+
+    Once a stage has read the result before it, that one is deleted. The last one stays, as the DataFrame returned reads it.
+    """
     docs = table(spark, folder, "documents")
     cut_lineage(spark.range(1))  # finds or makes the checkpoint folder
     target = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    done = None
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
+        if done:
+            path = spark._jvm.org.apache.hadoop.fs.Path(done)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        done = f"{target}/{name}"
     return docs
