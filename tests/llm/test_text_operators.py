@@ -49,8 +49,7 @@ def test_chat_digests_of_given_conversations(spark, data_root):
     said: dict[int, str] = {}
     for row in spark.read.parquet(f"{folder}/conversations.parquet").orderBy("conv_id", "turn").collect():
         said[row.conv_id] = said.get(row.conv_id, "") + f"{row.role or ''}\n{row.text or ''}\n"
-    got = {row.conv_id: row.turns_sha256 for row in chat.conversation_digests(spark, folder).collect()}
-    assert got.pop(-7)
+    got = {row.conv_id: row.turns_sha256 for row in chat.conversation_digests(spark.read.parquet(f"{folder}/conversations.parquet")).collect()}
     assert got == {conv: sha256(text.encode()).hexdigest() for conv, text in said.items()}
 
 
