@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changewatch.functions.hashing import row_fingerprint
-from changewatch.functions.time import shift_seconds, whole_seconds_between
+from changewatch.functions.time import epoch_seconds, shift_seconds, whole_seconds_between
 
 
 def key_profile(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -40,93 +39,40 @@ def key_profile(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     )
 
 
-_PAIR_SUMMARY = (
-    "key_column string, part int, seq long, n long, inversions long, "
-    "first_ts long, first_key long, last_ts long, last_key long"
-)
-
-
-def _pair_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adjacent-pair inversions within one range partition, plus its first and last rows.
-
-    Rows arrive sorted by (key_column, time, key); each key column's run in
-    the partition is summarized so that pairs across partition edges can be
-    added afterwards from the summaries alone.
-    """
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    state: dict[str, list] = {}
-    order: list[str] = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        for name, grp in pdf.groupby("key_column", sort=False):
-            ts = grp["_t"].to_numpy()
-            key = grp["_k"].to_numpy()
-            inv = int(((key[1:] < key[:-1]) & (ts[1:] > ts[:-1])).sum())
-            if name in state:
-                s = state[name]
-                if key[0] < s[4] and ts[0] > s[3]:
-                    inv += 1
-                s[0] += len(grp)
-                s[1] += inv
-                s[3], s[4] = int(ts[-1]), int(key[-1])
-            else:
-                state[name] = [len(grp), inv, (int(ts[0]), int(key[0])), int(ts[-1]), int(key[-1])]
-                order.append(name)
-    rows = []
-    for seq, name in enumerate(order):
-        n, inv, first, last_t, last_k = state[name]
-        rows.append((name, part, seq, n, inv, first[0], first[1], last_t, last_k))
-    yield pd.DataFrame(
-        rows,
-        columns=["key_column", "part", "seq", "n", "inversions", "first_ts", "first_key", "last_ts", "last_key"],
-    )
-
-
 def key_inversion_rate(df: DataFrame, key_cols: Sequence[str], ts_col: str) -> DataFrame:
     """Share of time-adjacent row pairs whose key decreases, per candidate key column.
 
     Rows with a NULL key or time are dropped; the rest are ordered by time,
-    ties by key, so equal times never invert. The global order is a range
-    partitioning (balanced by sampling; a hash tiebreak splits runs of equal
-    time and key, which cannot invert), each partition counts its own pairs
-    in one pass, and the pairs across partition edges come from one summary
-    row per partition.
+    ties by key, so equal times never invert. Only the smallest and largest key
+    of a time can meet another time's, so the rows are first aggregated by time,
+    combining map-side. ``lag`` then compares the times within each hour, and
+    the pairs between hours come from one row per hour.
     """
-    long = None
-    for c in key_cols:
-        part = df.filter(F.col(c).isNotNull() & F.col(ts_col).isNotNull()).select(
-            F.lit(c).alias("key_column"),
-            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts_col)).alias("_t"),
-            F.col(c).cast("long").alias("_k"),
-            F.xxhash64(*df.columns).alias("_tie"),
-        )
-        long = part if long is None else long.unionByName(part)
-    ordered = long.repartitionByRange("key_column", "_t", "_k", "_tie").sortWithinPartitions(
-        "key_column", "_t", "_k", "_tie"
-    )
-    summaries = ordered.select("key_column", "_t", "_k").mapInPandas(_pair_summaries, _PAIR_SUMMARY)
-    w = Window.partitionBy("key_column").orderBy("part", "seq")
-    edges = summaries.select(
-        "*",
-        F.lag("last_ts").over(w).alias("_pt"),
-        F.lag("last_key").over(w).alias("_pk"),
-    ).select(
-        "key_column",
-        "n",
-        (F.col("inversions") + F.when((F.col("first_key") < F.col("_pk")) & (F.col("first_ts") > F.col("_pt")), 1).otherwise(0)).alias("inv"),
-    )
-    agg = edges.groupBy("key_column").agg(F.sum("n").alias("_n"), F.sum("inv").alias("_inv"))
+    keys = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("k")) for c in key_cols])
+    rows = df.filter(F.col(ts_col).isNotNull()).select(F.col(ts_col).alias("_t"), F.inline(keys)).filter(F.col("k").isNotNull())
+    hour = F.floor(epoch_seconds("_t") / 3600).alias("_hour")
+    times = rows.groupBy("key_column", hour, "_t").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("k").alias("_low"), F.max("k").alias("_high")
+    )
+    before = F.lag("_high").over(Window.partitionBy("key_column", "_hour").orderBy("_t"))
+    hours = times.withColumn("_before", before).groupBy("key_column", "_hour").agg(
+        F.sum("_n").alias("_n"),
+        F.count_if(F.col("_low") < F.col("_before")).alias("_inv"),
+        F.min_by("_low", "_t").alias("_first"),
+        F.max_by("_high", "_t").alias("_last"),
+    )
+    previous = F.lag("_last").over(Window.partitionBy("key_column").orderBy("_hour"))
+    edges = hours.withColumn("_edge", F.when(F.col("_first") < previous, 1).otherwise(0))
+    agg = edges.groupBy("key_column").agg(F.sum("_n").alias("_n"), F.sum(F.col("_inv") + F.col("_edge")).alias("_inv"))
     names = df.sparkSession.createDataFrame([(c,) for c in key_cols], "key_column string")
     out = names.join(agg, "key_column", "left")
     pairs = F.greatest(F.coalesce(F.col("_n"), F.lit(0)) - 1, F.lit(0))
+    inversions = F.coalesce(F.col("_inv"), F.lit(0))
     return out.select(
         "key_column",
         pairs.cast("bigint").alias("pairs"),
-        F.coalesce(F.col("_inv"), F.lit(0)).cast("bigint").alias("inversions"),
-        F.when(pairs > 0, F.coalesce(F.col("_inv"), F.lit(0)) / pairs).alias("inversion_rate"),
+        inversions.cast("bigint").alias("inversions"),
+        F.when(pairs > 0, inversions / pairs).alias("inversion_rate"),
     )
 
 
@@ -257,17 +203,20 @@ def fact_key_collisions(feed: DataFrame, key: str, arrival_col: str, out_cols: S
 
 
 def fact_arrival_lateness(feed: DataFrame, ts_col: str, arrival_col: str, type_col: str) -> DataFrame:
-    """How late rows land after their event time, per normalized type (trimmed, lower case)."""
+    """How late rows land after their event time, per normalized type (trimmed, lower case).
+
+    Rows are counted by lateness first, so a frequent type's percentiles need only its distinct values.
+    """
     late = whole_seconds_between(ts_col, arrival_col)
-    rows = feed.filter(F.col(ts_col).isNotNull()).select(
-        F.lower(F.trim(F.col(type_col))).alias(type_col), late.alias("_late")
-    )
-    agg = rows.groupBy(type_col).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile("_late", F.array(F.lit(0.5), F.lit(0.95))).alias("_q"),
+    rows = feed.filter(F.col(ts_col).isNotNull()).select(F.lower(F.trim(F.col(type_col))).alias(type_col), late.alias("_late"))
+    counted = rows.groupBy(type_col, "_late").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n")
+    agg = counted.groupBy(type_col).agg(
+        total.alias("rows"),
+        F.percentile("_late", F.array(F.lit(0.5), F.lit(0.95)), F.col("_n")).alias("_q"),
         F.max("_late").alias("max_lateness_sec"),
-        F.avg(F.when(F.col("_late") > 86400, 1.0).otherwise(0.0)).alias("over_24h_share"),
-        F.avg(F.when(F.col("_late") < 0, 1.0).otherwise(0.0)).alias("negative_share"),
+        (F.sum(F.when(F.col("_late") > 86400, F.col("_n")).otherwise(0)) / total).alias("over_24h_share"),
+        (F.sum(F.when(F.col("_late") < 0, F.col("_n")).otherwise(0)) / total).alias("negative_share"),
     )
     return agg.select(
         type_col,

@@ -30,16 +30,22 @@ def change_volume(
     """Per table and change type: events (NULL latencies included) and latency statistics.
 
     Latency statistics skip NULLs and keep negative (future-dated) values.
-    Percentiles are exact unless ``approx``.
+    Percentiles are exact unless ``approx``; for exact ones, events are counted by
+    latency first, so a busy table's percentiles need only its distinct values.
     """
     ev = recent_events(
         change_log, as_of, hours, ["target_table", "change_type", "observation_latency_sec"]
     )
     lat = "observation_latency_sec"
-    q = F.percentile_approx(lat, [0.5, 0.95]) if approx else F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95)))
-    agg = ev.groupBy("target_table", "change_type").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.avg(lat).alias("avg_latency_sec"),
+    if approx:
+        counted, q = ev.withColumn("_n", F.lit(1)), F.percentile_approx(lat, [0.5, 0.95])
+    else:
+        counted = ev.groupBy("target_table", "change_type", lat).agg(F.count(F.lit(1)).alias("_n"))
+        q = F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95)), F.col("_n"))
+    known = F.sum(F.when(F.col(lat).isNotNull(), F.col("_n")))
+    agg = counted.groupBy("target_table", "change_type").agg(
+        F.sum("_n").alias("event_count"),
+        (F.sum(F.col(lat) * F.col("_n").cast("double")) / known).alias("avg_latency_sec"),
         q.alias("_q"),
         F.max(lat).alias("max_latency_sec"),
     )
