@@ -96,3 +96,36 @@ def watched_deletes(presence: DataFrame, polls: DataFrame, vanished: DataFrame)
     at = polls.where("readable").select("target_table", "ordinal", "snapshot_at")
     rows = gone.join(at, ["target_table", "ordinal"]).withColumn("source_ts", F.lit(None).cast("timestamp_ntz"))
     return change_events(rows, "D", F.col("snapshot_at"), SILENT_DELETE)
+
+
+def proposed_settings(rows: DataFrame, watch: DataFrame) -> DataFrame:
+    """Settings that fit each table found in ``rows`` (``src`` rows of all copies), compared with the ``watch`` list.
+
+    A table needs soft deletes if it flags any key as deleted, and a sweep if any key of one of its copies is missing
+    in its next one. Copy times without rows of a table are skipped for it. ``differs`` names the settings that the
+    watch list has otherwise; it is NULL for tables that are not watched.
+    """
+    cells = rows.groupBy(*KEY, "snapshot_at").agg(
+        F.count("*").alias("n"), F.count("cdc_status").alias("flags"), F.count_if(F.col("cdc_status") == "D").alias("deleted")
+    )
+    next_copy = F.lead("snapshot_at").over(Window.partitionBy("target_table").orderBy("snapshot_at"))
+    copies = rows.select("target_table", "snapshot_at").distinct().withColumn("next_copy", next_copy)
+    following = F.lead("snapshot_at").over(Window.partitionBy(*KEY).orderBy("snapshot_at"))
+    missing = F.col("next_copy").isNotNull() & F.coalesce(F.col("following") > F.col("next_copy"), F.lit(True))
+    keys = cells.join(copies, ["target_table", "snapshot_at"]).withColumn("following", following).groupBy(*KEY).agg(
+        F.max("n").alias("n"), F.max("flags").alias("flags"), F.max("deleted").alias("deleted"), F.max(missing).alias("vanished")
+    )
+    keyed = F.col("row_pk").isNotNull()
+    tables = keys.groupBy("target_table").agg(
+        F.min(keyed & (F.col("n") == 1)).alias("key_unique"),
+        (F.max("flags") > 0).alias("has_status"),
+        F.count_if(keyed & (F.col("deleted") > 0)).alias("flagged_keys"),
+        F.count_if(keyed & F.col("vanished")).alias("vanished_keys"),
+    ).withColumns({"soft_deletes": F.col("flagged_keys") > 0, "sweep": F.col("vanished_keys") > 0})
+    settings = ["has_status", "soft_deletes", "sweep"]
+    listed = watch.select("target_table", F.lit(True).alias("listed"), *(F.col(name).alias(f"listed_{name}") for name in settings))
+    differs = F.array_compact(F.array(*(F.when(F.col(name) != F.col(f"listed_{name}"), name) for name in settings)))
+    return tables.join(listed, "target_table", "left").select(
+        "target_table", F.coalesce("listed", F.lit(False)).alias("watched"), "key_unique", "has_status", "flagged_keys", "soft_deletes",
+        "vanished_keys", "sweep", F.when(F.col("listed"), differs).alias("differs"),
+    )

@@ -1,30 +1,27 @@
 """Retention of the change log in three stored tiers: events, hourly summaries and daily totals.
 
 Each nightly run takes in the events observed since the run before it, rolls up the days that have grown too old
-for their tier, and then counts as finished. Everything is stored by day of observation, below the run that wrote it::
-
-    <tier>/run=<midnight>-<attempt>/day=<day>/part-*.parquet
-    _finished/<midnight>-<attempt>          an empty file for each finished run
+for their tier, and then counts as finished. Every tier is stored by day of observation.
 
 Runs are at midnight and limits are whole days, so a day changes its tier as a whole, and the last finished run alone
-tells which tier holds it. Creating the run's empty file is the one step that makes its rows valid and the rolled-up
-ones invalid. A run that stops before it leaves files that nothing reads; a finished run is not repeated.
+tells which tier holds it. Finishing a run makes its rows valid and the rolled-up ones invalid in one step (see
+:mod:`changewatch.plans.folders`), so a stop at any point loses and doubles nothing. A finished run is not repeated.
 
-One writer per folder is assumed. Events have to be in the log by the midnight after they were observed.
+Events have to be in the log by the midnight after they were observed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changewatch.functions.time import ts_lit
 from changewatch.model import CHANGE_LOG, CHANGE_LOG_COLUMNS
+from changewatch.plans.folders import RunFolders
 from changewatch.plans.reports import HISTORY_END
-from changewatch.session import scratch_dir, use_utc
+from changewatch.session import scratch_dir
 from changewatch.sources.catalog import read_table
 
 #: The greatest age in days at which each tier still holds an event.
@@ -54,29 +51,9 @@ def _rolled_up(summaries: DataFrame, unit: str) -> DataFrame:
     return summaries.groupBy("day", "target_table", "change_type", period).agg(*added, F.max("max_latency_sec").alias("max_latency_sec"))
 
 
-class RetentionStore:
+class RetentionStore(RunFolders):
     """The three tiers below one shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = use_utc(spark)
-        self.root = root.rstrip("/")
-        self._made: set[str] = set()
-
-    def _files(self, path: str):
-        """Spark's file system for ``path``, and the path as it takes it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _finished(self) -> list[str]:
-        """Finished runs, the latest last."""
-        files, path = self._files(f"{self.root}/_finished")
-        return sorted(found.getPath().getName() for found in files.listStatus(path)) if files.exists(path) else []
-
-    def last_run(self) -> dt.datetime | None:
-        """The midnight of the last finished run."""
-        runs = self._finished()
-        return dt.datetime.strptime(runs[-1].split("-")[0], "%Y%m%d") if runs else None
-
     @staticmethod
     def _days(tier: str, as_of: dt.datetime) -> tuple[dt.date, dt.date]:
         """The first day that ``tier`` holds after the run at ``as_of``, and the day after its last one."""
@@ -90,7 +67,7 @@ class RetentionStore:
     def read(self, tier: str) -> DataFrame:
         """What ``tier`` holds since the last finished run, with the ``day`` of observation."""
         schema = f"{_EVENTS if tier == 'detail' else _SUMMARY}, run string, day date"
-        runs = self._finished()
+        runs = self.finished()
         if not runs:
             return self.spark.createDataFrame([], schema).drop("run")
         stored = self.spark.read.schema(schema).parquet(f"{self.root}/{tier}")
@@ -114,7 +91,7 @@ class RetentionStore:
 
         events = new.unionByName(self.read("detail"))
         old_hours = self._of(self.read("hourly"), "daily", as_of)
-        name = f"{as_of:%Y%m%d}-{uuid.uuid4().hex}"
+        name = self._new_run(as_of)
         self._write("detail", name, self._of(new, "detail", as_of))
         self._write("hourly", name, _rolled_up(_single(self._of(events, "hourly", as_of)), "hour"))
         self._write("daily", name, _rolled_up(_single(self._of(events, "daily", as_of)).unionByName(old_hours), "day"))
@@ -123,17 +100,11 @@ class RetentionStore:
         return True
 
     def _write(self, tier: str, run: str, rows: DataFrame) -> None:
-        folder = f"{self.root}/{tier}/run={run}"
-        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(folder)
-        self._made.add(folder)
-
-    def _finish(self, run: str) -> None:
-        files, path = self._files(f"{self.root}/_finished/{run}")
-        files.createNewFile(path)
+        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(self._folder(tier, run))
 
     def expired(self) -> list[str]:
         """Folders of days that nothing reads any more: rolled up, past the last limit, or of a run that stopped."""
-        runs, last, found = set(self._finished()), self.last_run(), []
+        runs, last, found = set(self.finished()), self.last_run(), []
         for tier in LIMITS if runs else ():
             start, end = self._days(tier, last)
             files, path = self._files(f"{self.root}/{tier}/run=*/day=*")
@@ -149,9 +120,7 @@ class RetentionStore:
         :meth:`expired` lists those of earlier processes for the storage's own clean-up.
         """
         for folder in self.expired():
-            if folder.rsplit("/", 1)[0] in self._made:
-                files, path = self._files(folder)
-                files.delete(path, True)
+            self._drop(folder)
 
     def totals(self) -> DataFrame:
         """Events and latency by tier, table, change type and period: days in ``daily``, else hours."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changewatch import model
 from changewatch.functions.time import ts_lit, whole_seconds_between
-from changewatch.operators.watching import KEY, watched_deletes, watched_events, watched_polls, watched_presence
+from changewatch.operators.watching import KEY, proposed_settings, watched_deletes, watched_events, watched_polls, watched_presence
 from changewatch.plans.monitor import heartbeat_ids, with_change_ids
 from changewatch.plans.state import StateStore, cycle_id
 from changewatch.session import scratch_dir, use_utc
@@ -214,3 +214,32 @@ SELECT target_table, t AS polled_at, if(top_any, 'OK', 'ERROR') AS status, coale
     coalesce(updates, 0) AS updates, coalesce(f.soft_deletes, 0) AS soft_deletes, coalesce(epoch_us(top) - epoch_us(mark) > 600000000, false) AS possible_missed_window
 FROM marked m LEFT JOIN inserts USING (target_table, n) LEFT JOIN flags f USING (target_table, n) WHERE n > 0
 """
+
+
+def propose_watch_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch-list settings that fit every table found in the copies, and where the watch list differs."""
+    return proposed_settings(watched_rows(read_table(spark, data_dir, "source_copies")), read_table(spark, data_dir, "watch_list"))
+
+
+#: What :func:`propose_watch_list_report` returns, in DuckDB's SQL.
+PROPOSE_WATCH_LIST_SQL = """
+WITH copies AS (
+    SELECT *, lead(copied_at) OVER (PARTITION BY target_table ORDER BY copied_at) AS following FROM (SELECT DISTINCT target_table, copied_at FROM source_copies)
+), gone AS (
+    SELECT target_table, count(DISTINCT source_key) AS vanished FROM source_copies s JOIN copies USING (target_table, copied_at)
+    WHERE following IS NOT NULL AND source_key IS NOT NULL
+        AND NOT EXISTS (FROM source_copies x WHERE x.target_table = s.target_table AND x.copied_at = following AND x.source_key = s.source_key)
+    GROUP BY ALL
+), repeated AS (
+    SELECT DISTINCT target_table FROM (SELECT target_table, source_key FROM source_copies GROUP BY target_table, copied_at, source_key HAVING count(*) > 1 OR source_key IS NULL)
+), found AS (
+    SELECT target_table, target_table NOT IN (FROM repeated) AS key_unique, count(cdcstatus) > 0 AS has_status,
+        count(DISTINCT source_key) FILTER (cdcstatus = 'D') AS flagged_keys, flagged_keys > 0 AS soft_deletes,
+        coalesce(any_value(vanished), 0) AS vanished_keys, vanished_keys > 0 AS sweep
+    FROM source_copies LEFT JOIN gone USING (target_table) GROUP BY target_table
+)
+SELECT f.target_table, w.target_table IS NOT NULL AS watched, key_unique, f.has_status, flagged_keys, f.soft_deletes, vanished_keys, f.sweep,
+    if(w.target_table IS NULL, NULL, list_filter([if(f.has_status <> w.has_status, 'has_status', NULL), if(f.soft_deletes <> w.soft_deletes, 'soft_deletes', NULL),
+        if(f.sweep <> w.sweep, 'sweep', NULL)], lambda x: x IS NOT NULL)) AS differs
+FROM found f LEFT JOIN watch_list w USING (target_table)
+"""
