@@ -7,8 +7,10 @@ each transition carries the change of the token count. States and transitions ar
 first needs them.
 
 Texts are cut into chunks that all advance together in numpy. A chunk maps the state it is entered in to
-the one it is left in. It starts in the state reached by reading a few characters before it, and the
-scan over all chunks compares this with how the previous chunk ended; those that differ run again.
+the one it is left in. It starts in the state reached by reading a few characters before it. Where the
+previous chunk ends in another state, a scan composes the maps of the chunks from there on to find the
+right ones. Maps are worked out for the states that occur, and once for chunks with the same characters,
+so long repetitions take no longer than other texts.
 """
 
 from __future__ import annotations
@@ -151,12 +153,41 @@ class Transducer:
         lead = np.maximum(last[np.maximum(starts - 1, 0)], np.maximum(starts - _LEAD, 0))
         entered = self._run(symbols, follows, lead, starts, np.zeros(len(starts), np.int64), None)
         left = self._run_whole(symbols, follows, entered, changes)
-        while len(wrong := np.flatnonzero(entered[1:] != left[:-1]) + 1):
-            entered[wrong] = left[wrong - 1]
-            left[wrong] = self._run(symbols, follows, starts[wrong], starts[wrong] + _CHUNK, entered[wrong], changes)
+        right = self._scan(symbols, follows, starts, entered, left)
+        if len(wrong := np.flatnonzero(right != entered)):
+            self._run(symbols, follows, starts[wrong], starts[wrong] + _CHUNK, right[wrong], changes)
         counts[filled] = np.add.reduceat(changes, first, dtype=np.int64) - 1
         return counts
 
+    def _scan(self, symbols: np.ndarray, follows: np.ndarray, starts: np.ndarray, entered: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is really entered, given a guess and the state that each guess leads to."""
+        breaks = (np.flatnonzero(entered[1:] != left[:-1]) + 1).tolist()
+        guessed, ends = entered.tolist(), left.tolist()
+        maps: dict[tuple[bytes, int], int] = {}
+        contents: dict[int, bytes] = {}
+        while True:
+            right, unknown, scanned = guessed.copy(), {}, 0
+            for chunk in breaks:
+                if chunk <= scanned:
+                    continue
+                state = ends[chunk - 1]
+                while chunk < len(guessed) and state != guessed[chunk]:
+                    right[chunk] = state
+                    if chunk not in contents:
+                        part = slice(starts[chunk], starts[chunk] + _CHUNK)
+                        contents[chunk] = symbols[part].astype(np.uint16).tobytes() + bytes([int(follows[starts[chunk]] > 0)])
+                    key = (contents[chunk], state)
+                    if key not in maps:
+                        unknown.setdefault(key, chunk)
+                    state = maps.get(key, ends[chunk])
+                    chunk += 1
+                scanned = chunk
+            if not unknown:
+                return np.array(right, np.int64)
+            at = starts[list(unknown.values())]
+            after = self._run(symbols, follows, at, at + _CHUNK, np.array([state for _, state in unknown], np.int64), None)
+            maps.update(zip(unknown, after.tolist(), strict=True))
+
     def _run_whole(self, symbols: np.ndarray, follows: np.ndarray, state: np.ndarray, changes: np.ndarray) -> np.ndarray:
         """As `_run` over all chunks from end to end: place k of every chunk is one row."""
         rows = [np.append(x, np.zeros(-len(x) % _CHUNK, x.dtype)).reshape(-1, _CHUNK).T.copy() for x in (symbols, follows)]

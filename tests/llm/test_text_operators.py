@@ -21,6 +21,7 @@ def test_token_counts_equal_the_library(spark):
     letters = [*"abcdeth ing  \n01<>", "▁", "é", "中", "😀", "\t"]
     texts = ["", " ", "    a  b ", "<s> </s> <0x0A>", "日本語" * 200, "x" * 3000, " " * 70, None]
     texts += ["".join(random.choices(letters, k=random.randint(1, 600))) for _ in range(200)]
+    texts += [letter * 100_001 for letter in "=a-\n "] + ["".join(random.choices("=-", k=50_000)), ("=" * 5000 + " end\n" + "-" * 777) * 9] * 2
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as n_tokens")
     for row in tokens.count_tokens(frame, tokens.read_model(path), limit=100).collect():
         text = texts[row.doc_id] or ""
