@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changewatch.functions.time import ts_lit
-from changewatch.model import BUSINESS_TZ
+from changewatch.functions.time import shift_seconds, ts_lit, whole_seconds_between
+from changewatch.model import BUSINESS_TZ, POLL_GAP_SEC, POLL_PERIOD_SEC, TASK_POLL
 from changewatch.operators.freshness import current_freshness
-from changewatch.operators.ticks import cdc_cycle_intervals
+from changewatch.operators.ticks import cdc_cycle_intervals, heartbeat_series
 
 #: The refresh cycle that the upstream system advertises.
 ADVERTISED_CYCLE_SEC = 900
@@ -137,3 +137,36 @@ def refresh_bucket_profile(
         F.when(F.col("row_count") != 0, changed / F.col("row_count")).alias("changed_share"),
         "p95_latency_sec",
     )
+
+
+def stall_triage(heartbeats: DataFrame, runs: DataFrame, as_of: dt.datetime, advertised_sec: int = ADVERTISED_CYCLE_SEC) -> DataFrame:
+    """Stretches without a refresh beyond the advertised cycle, with their ``cause``.
+
+    A stretch lasts from a tick, or a table's first heartbeat, to the next tick or ``as_of``. If heartbeats went on
+    past the advertised cycle or up to the end, the source stalled (``upstream``). Otherwise the monitor was down:
+    polls ran but left no heartbeat (``failed_runs``), none ran (``no_runs``), or the run log does not reach back that far
+    (``unknown``). The latest poll before each end is found in one ordered pass over runs and stretches together.
+    """
+    order = Window.partitionBy("target_table").orderBy("observed_at", "heartbeat_id")
+    tick = F.coalesce(F.col("max_source_ts") > F.col("prev_max_source_ts"), F.lit(False))
+    series = heartbeat_series(heartbeats.filter(F.col("observed_at") < ts_lit(as_of)))
+    numbered = series.withColumn("stretch", F.count_if(tick).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    stretches = numbered.groupBy("target_table", "stretch").agg(F.min("observed_at").alias("quiet_from"), F.max("observed_at").alias("watched_to"))
+    next_tick = F.lead("quiet_from").over(Window.partitionBy("target_table").orderBy("stretch"))
+    quiet = stretches.withColumn("quiet_to", F.coalesce(next_tick, ts_lit(as_of))).select(
+        "target_table", "quiet_from", "quiet_to", "watched_to",
+        whole_seconds_between("quiet_from", "quiet_to").alias("quiet_sec"), whole_seconds_between("quiet_from", "watched_to").alias("watched_sec"),
+    ).filter(F.col("quiet_sec") > advertised_sec)
+
+    polls = runs.filter((F.col("task_kind") == TASK_POLL) & F.col("started_at").isNotNull()).select("target_table", F.col("started_at").alias("at"), F.col("started_at").alias("polled"))
+    ends = quiet.withColumn("at", shift_seconds("quiet_to", -POLL_PERIOD_SEC))
+    before = Window.partitionBy("target_table").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = ends.unionByName(polls, allowMissingColumns=True).withColumn("polled", F.max("polled").over(before)).filter(F.col("quiet_from").isNotNull())
+    first_run = runs.select(F.min("started_at")).scalar()
+    cause = (
+        F.when((F.col("watched_sec") > advertised_sec) | (F.col("quiet_sec") - F.col("watched_sec") <= POLL_GAP_SEC), "upstream")
+        .when(F.col("polled") > F.col("watched_to"), "failed_runs")
+        .when(F.coalesce(first_run <= F.col("watched_to"), F.lit(False)), "no_runs")
+        .otherwise("unknown")
+    )
+    return both.select(*quiet.columns, cause.alias("cause"))

@@ -27,6 +27,11 @@ def refresh_bucket_profile_report(spark, data_dir, as_of=HISTORY_END):
     return profiles.refresh_bucket_profile(*tables, as_of)
 
 
+def stall_triage_report(spark, data_dir, as_of=HISTORY_END):
+    """Stretches without a refresh beyond 15 minutes: a stall of the source, or an outage of the monitor."""
+    return profiles.stall_triage(read_table(spark, data_dir, "heartbeat_log"), read_table(spark, data_dir, "run_log"), as_of)
+
+
 def status_sections(spark, data_dir, as_of=HISTORY_END) -> dict[str, DataFrame]:
     """The five parts of the status report, each with all columns of its own report."""
     return {
@@ -106,3 +111,17 @@ c AS (SELECT target_table, count(DISTINCT row_pk) AS changed, count(DISTINCT CAS
 SELECT w.target_table, row_count, p50 AS p50_cycle_sec, coalesce(changed, 0) AS changed_keys, coalesce(deleted, 0) AS deleted_keys,
        coalesce(changed, 0) / nullif(row_count, 0) AS changed_share, p95 AS p95_latency_sec
 FROM watch_list w LEFT JOIN size USING (target_table) LEFT JOIN cycle USING (target_table) LEFT JOIN c USING (target_table)"""
+STALL_TRIAGE_SQL = f"""
+WITH hb AS (SELECT DISTINCT target_table, heartbeat_id, observed_at, max_source_ts FROM heartbeat_log WHERE observed_at < TIMESTAMP '{HISTORY_END}'),
+s AS (SELECT *, lag(observed_at) OVER w AS prior, coalesce(max_source_ts > lag(max_source_ts) OVER w, false) AS tick, row_number() OVER w = 1 AS first
+      FROM hb WINDOW w AS (PARTITION BY target_table ORDER BY observed_at, heartbeat_id)),
+q AS (SELECT target_table, observed_at AS quiet_from, coalesce(lead(observed_at) OVER w, TIMESTAMP '{HISTORY_END}') AS quiet_to,
+             coalesce(lead(prior) OVER w, (SELECT max(observed_at) FROM hb WHERE hb.target_table = s.target_table)) AS watched_to
+      FROM s WHERE tick OR first WINDOW w AS (PARTITION BY target_table ORDER BY observed_at, heartbeat_id)),
+t AS (SELECT *, CAST(epoch(date_trunc('second', quiet_to)) - epoch(date_trunc('second', quiet_from)) AS BIGINT) AS quiet_sec,
+             CAST(epoch(date_trunc('second', watched_to)) - epoch(date_trunc('second', quiet_from)) AS BIGINT) AS watched_sec FROM q)
+SELECT *, CASE WHEN watched_sec > 900 OR quiet_sec - watched_sec <= 90 THEN 'upstream'
+    WHEN EXISTS (FROM run_log r WHERE r.target_table = t.target_table AND task_kind = 'heartbeat_and_changes'
+        AND started_at > watched_to AND started_at <= quiet_to - INTERVAL 60 SECOND) THEN 'failed_runs'
+    WHEN NOT EXISTS (FROM run_log WHERE started_at <= watched_to) THEN 'unknown' ELSE 'no_runs' END AS cause
+FROM t WHERE quiet_sec > 900"""

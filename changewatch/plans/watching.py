@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from changewatch import model
 from changewatch.functions.time import ts_lit, whole_seconds_between
+from changewatch.operators.backtest import refresh_backtest
 from changewatch.operators.watching import KEY, proposed_settings, watched_deletes, watched_events, watched_polls, watched_presence
 from changewatch.plans.monitor import heartbeat_ids, with_change_ids
 from changewatch.plans.state import StateStore, cycle_id
@@ -243,3 +244,14 @@ SELECT f.target_table, w.target_table IS NOT NULL AS watched, key_unique, f.has_
         if(f.sweep <> w.sweep, 'sweep', NULL)], lambda x: x IS NOT NULL)) AS differs
 FROM found f LEFT JOIN watch_list w USING (target_table)
 """
+
+
+def refresh_strategy_backtest_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Monitor the watch list over all copies, then compare full refreshes of each table with those of changed keys only."""
+    use_utc(spark)
+    store = StateStore(spark, state_dir or scratch_dir(spark, "backtest"))
+    watch = read_table(spark, data_dir, "watch_list")
+    rows = watched_rows(read_table(spark, data_dir, "source_copies"))
+    times = sorted(row.snapshot_at for row in rows.select("snapshot_at").distinct().collect())  # one per copy
+    watch_copies(store, rows, watch, times)
+    return refresh_backtest(rows.join(watch, "target_table", "left_semi"), store.read("change_log"), times[0])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changewatch import model
 from changewatch.plans.state import StateStore
-from changewatch.plans.watching import POLL_WATCH_LIST_SQL, poll_ledger, poll_watch_list_job, watch_copies, watched_rows
+from changewatch.plans.watching import POLL_WATCH_LIST_SQL, poll_ledger, poll_watch_list_job, refresh_strategy_backtest_job, watch_copies, watched_rows
 from changewatch.streaming.watching import SplitCopyError, start_watching
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -118,3 +118,24 @@ def test_an_empty_watch_list(spark, data_root, tmp_path):
     watch = spark.read.parquet(f"{data_root}/odd/watch_list.parquet").limit(0)
     watch_copies(store, rows, watch, [row[0] for row in rows.select("snapshot_at").distinct().collect()])
     assert poll_ledger(store).count() == store.read("change_log").count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_backtest_matches_replicas_kept_copy_by_copy(spark, data_root, tmp_path, dataset):
+    folder = f"{data_root}/{dataset}"
+    copies, events, want = {}, {}, []
+    for copied_at, table, key, ts, status in duckdb.sql(f"SELECT * FROM '{folder}/source_copies.parquet'").fetchall():
+        copies.setdefault(copied_at, {}).setdefault(table, {}).setdefault(key, []).append(str((ts, status)))
+    for table, _, key, _, _, at in plain_log(folder):
+        events.setdefault((table, at), set()).add(int(key))
+    first, *later = sorted(copies)
+    for (table,) in duckdb.sql(f"SELECT target_table FROM '{folder}/watch_list.parquet'").fetchall():
+        replica = dict(copies[first].get(table, {}))
+        for at in later:
+            if now := copies[at].get(table):
+                refreshed = events.get((table, at), set())
+                replica.update({key: now.get(key, []) for key in refreshed})
+                wrong = [key for key in {*now, *replica} - {None} if sorted(now.get(key, [])) != sorted(replica.get(key, []))]
+                want.append((table, at, sum(map(len, now.values())), sum(len(now.get(key, [])) for key in refreshed), len(wrong)))
+    assert any(row[4] for row in want)
+    assert_same(rows_of_spark(refresh_strategy_backtest_job(spark, folder, str(tmp_path))), want)
