@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changewatch import model
 from changewatch.functions.keys import key_text
+from changewatch.functions.time import ts_lit
 from changewatch.model import TableSpec
 from changewatch.plans import monitor
 from changewatch.plans.state import StateStore
@@ -103,36 +100,44 @@ def stream_first_seen_within(
     """Each landing of a key that did not land in the ``hours`` before it, from a fact feed read as a stream.
 
     Every delivery renews its key, which is forgotten once ``hours`` have passed without one; a key that
-    comes back later is reported again. So the state holds the keys of the last ``hours`` and ``late``, however long the
+    comes back later is reported again. So only the keys of the last ``hours`` and ``late`` are remembered, however long the
     stream runs. Rows may arrive up to ``late`` after newer ones of an earlier micro-batch, but those of one key in
     their order. Returns ``(target_table, row_pk, landed_at)``.
+
+    Each micro-batch writes what it found below ``out`` and each remembered key's last landing below ``checkpoint``; one
+    that is run again replaces both.
     """
     use_utc(spark)
     schema = spark.read.parquet(source_dir).schema
-    horizon = hours * 3_600_000_000
+    row = "row_pk string, landed_at timestamp_ntz"
+    written: list[str] = []
 
-    def land(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times = sorted({time for batch in batches for time in batch["landed"].tolist()})
-        last = state.get[0] if state.exists else None
-        before = [last, *times[:-1]]
-        state.update((max(times[-1], last or 0),))
-        state.setTimeoutTimestamp((state.get[0] + horizon) // 1_000 + 1)
-        new = [time for time, prior in zip(times, before, strict=True) if prior is None or time - prior > horizon]
-        yield pd.DataFrame({"row_pk": [key[0]] * len(new), "landed": new})
-
-    landed = F.col(spec.arrival_col).cast("timestamp")
-    rows = read_stream(spark, source_dir, schema, max_files_per_trigger).select(
-        key_text(spec.key, schema[spec.key].dataType).alias("row_pk"), landed.alias("at"), F.unix_micros(landed).alias("landed")
-    )
-    rows = rows.filter("row_pk IS NOT NULL AND landed IS NOT NULL").withWatermark("at", late)
-    found = rows.groupBy("row_pk").applyInPandasWithState(land, "row_pk string, landed long", "last long", "append", GroupStateTimeout.EventTimeTimeout)
-    found = found.select(F.lit(spec.name).alias("target_table"), "row_pk", F.timestamp_micros("landed").cast("timestamp_ntz").alias("landed_at"))
-    query = found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    query.outputMode("append").trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(found.schema).parquet(out)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = spark.read.schema(row).parquet(f"{checkpoint}/landings/{batch_id - 1}") if batch_id else spark.createDataFrame([], row)
+        known = known.withColumnRenamed("landed_at", "last")
+        landed = batch.select(key_text(spec.key, schema[spec.key].dataType).alias("row_pk"), F.col(spec.arrival_col).cast("timestamp_ntz").alias("landed_at"))
+        latest = known.agg(F.max("last")).first()[0]
+        landed = landed.where("row_pk IS NOT NULL AND landed_at IS NOT NULL").distinct()
+        if latest is not None:
+            landed = landed.where(F.col("landed_at") > ts_lit(latest) - F.expr(f"INTERVAL '{late}'"))
+
+        prior = F.greatest("last", F.lag("landed_at").over(Window.partitionBy("row_pk").orderBy("landed_at")))
+        new = landed.join(known, "row_pk", "left").withColumn("prior", prior)
+        new = new.where(F.col("prior").isNull() | (F.col("landed_at") > F.timestamp_add("HOUR", F.lit(hours), F.col("prior"))))
+        new.select("row_pk", "landed_at").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+        latest = max(filter(None, (latest, landed.agg(F.max("landed_at")).first()[0])), default=None)
+        last = landed.union(known).groupBy("row_pk").agg(F.max("landed_at").alias("landed_at"))
+        if latest is not None:
+            last = last.where(F.timestamp_add("HOUR", F.lit(hours), F.col("landed_at")) >= ts_lit(latest) - F.expr(f"INTERVAL '{late}'"))
+        written.append(f"{checkpoint}/landings/{batch_id}")
+        last.write.mode("overwrite").parquet(written[-1])
+        if len(written) > 2:  # the batch before this one may have to be read again
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    run_to_completion(read_stream(spark, source_dir, schema, max_files_per_trigger), handle, checkpoint)
+    return spark.read.schema(row).parquet(out).select(F.lit(spec.name).alias("target_table"), "row_pk", "landed_at")
 
 
 def stream_change_events(
