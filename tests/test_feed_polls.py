@@ -44,3 +44,14 @@ def test_a_key_that_comes_back(spark, tmp_path):
         found = stream_first_seen_within(spark, f"{tmp_path}/in", FACT_FEED, f"{tmp_path}/found", f"{tmp_path}/checkpoint")
     got = sorted((row.landed_at - start).total_seconds() / 3600 for row in found.where("row_pk = '1'").collect())
     assert got == pytest.approx([0, 58.001, 120])
+
+
+def test_only_the_last_day_is_remembered(spark, tmp_path):
+    start = dt.datetime(2025, 1, 1)
+    for day in range(4):
+        rows = [(10 * day + k, start + dt.timedelta(days=day, hours=k), start) for k in range(5)]
+        spark.createDataFrame(rows, "activityeventkey long, landed_at timestamp_ntz, actdatetime timestamp_ntz").write.mode("append").parquet(f"{tmp_path}/in")
+        found = stream_first_seen_within(spark, f"{tmp_path}/in", FACT_FEED, f"{tmp_path}/found", f"{tmp_path}/checkpoint")
+    assert found.count() == 20
+    kept = spark.read.parquet(f"{tmp_path}/checkpoint/landings/3")
+    assert sorted(int(row.row_pk) for row in kept.collect()) == [23, 24, *range(30, 35)]
