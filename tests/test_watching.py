@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changewatch import model
 from changewatch.plans.state import StateStore
+from changewatch.operators import backtest
 from changewatch.plans.watching import POLL_WATCH_LIST_SQL, poll_ledger, poll_watch_list_job, refresh_strategy_backtest_job, watch_copies, watched_rows
 from changewatch.streaming.watching import SplitCopyError, start_watching
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
@@ -139,3 +140,15 @@ def test_backtest_matches_replicas_kept_copy_by_copy(spark, data_root, tmp_path,
                 want.append((table, at, sum(map(len, now.values())), sum(len(now.get(key, [])) for key in refreshed), len(wrong)))
     assert any(row[4] for row in want)
     assert_same(rows_of_spark(refresh_strategy_backtest_job(spark, folder, str(tmp_path))), want)
+
+
+def test_backtest_deals_keys_over_tasks_by_their_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(backtest, "TASK_ROWS", 2)
+    t0, t1, t2 = (dt.datetime(2025, 1, day) for day in (1, 2, 3))
+    held = [(t0, "a", t0), (t0, "b", t0), (t1, "a", t1), (t1, "b", t0), (t1, "c", t1), (t2, "b", t0), (t2, "c", t1)]
+    rows = spark.createDataFrame([("t", *row, None) for row in held], "target_table string, snapshot_at timestamp_ntz, row_pk string, source_ts timestamp_ntz, cdc_status string")
+    events = spark.createDataFrame([("t", "a", t1)], "target_table string, row_pk string, observed_at timestamp_ntz")
+    found = backtest.refresh_backtest(rows, events, t0)
+    assert sorted(map(tuple, found.collect())) == [("t", t1, 3, 1, 1), ("t", t2, 2, 0, 2)]
+    found.explain()
+    assert "4), REPARTITION_BY_NUM" in capsys.readouterr().out
