@@ -1,13 +1,16 @@
 """Main text of web pages: page structure first, then what a host's pages have in common.
 
-Menus, footers, adverts and the like are left out by their elements and class names, and a page's
-`article` or `main` element is its text. A page without one keeps all its other blocks as an open question:
-a site's own phrases stand on many of its pages, an article on one. The words of all such pages of a host
-are put in a row, its suffix array brings equal runs of words together, and runs that stand on several
-pages are removed.
-
-Hosts with many pages are spread over several arrays; what is new in one is compared with the others' by
-hash, so it makes no difference how a host is spread.
+Menus, footers, adverts and the like are left out by their elements and class names. What is left may still hold
+a site's own phrases, which stand on many of its pages. The words of a host's pages are put in a row, and its
+suffix array brings equal runs of words together.
+
+- A page's `article` or `main` element is its text, and others may quote it or be copies of it. So an article only
+  loses whole blocks that nearly all articles of the host have, such as a notice without a telling class name.
+- A page without such an element keeps all its other blocks as an open question, and loses all runs that stand on
+  several such pages.
+
+Hosts with many pages are spread over several arrays. For pages without an article, what is new in one is compared
+with the others' by hash, so it makes no difference how a host is spread. Articles are compared within their array.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +35,8 @@ from changewatch.llm.suffixes import common_prefixes, suffix_order
 RUN_WORDS = 6
 #: Pages of a host in one suffix array, about.
 SHARD_PAGES = 500
+#: A block of an article is the site's if this share of the articles has it, of at least so many.
+SITE_SHARE, SITE_ARTICLES = 0.8, 20
 
 _RAW = "script|style|noscript|template|svg|iframe|object|textarea|title"
 _TAG = re.compile(
@@ -161,33 +168,67 @@ _PARTS = random_words(51, RUN_WORDS)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces each page by its blocks, one a line."""
     for batch in batches:
-        texts = [" ".join(page_blocks(html or "")) for html in batch.column("html").to_pylist()]
+        texts = ["\n".join(page_blocks(html or "")) for html in batch.column("html").to_pylist()]
         yield batch.drop_columns(["html"]).append_column("text", pa.array(texts, pa.string()))
 
 
+def _equal_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, all their words in a row as numbers of these, and where each text ends in it.
+
+    Then, for each run of words within a text: where it starts, its text, and a number that equal runs share.
+    """
+    words = pc.split_pattern(texts, " ")
+    ends = np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64)
+    flat = words.flatten().dictionary_encode()
+    tokens = flat.indices.to_numpy().astype(np.int64)
+    order, rank = suffix_order(tokens, RUN_WORDS)
+    run = np.cumsum(common_prefixes(tokens, order, rank, RUN_WORDS) < RUN_WORDS) - 1
+    text = np.searchsorted(ends, order, "right")
+    whole = order + RUN_WORDS <= ends[text]
+    return flat.dictionary, tokens, ends, order[whole], text[whole], run[whole]
+
+
+def _own_blocks(rows: pa.Table) -> pa.Table:
+    """The articles of some pages of a host, without the blocks that nearly all of them have.
+
+    An article of which more than half would go is a copy of the others and stays whole.
+    """
+    lines = rows.column("text").combine_chunks()
+    texts = pc.replace_substring(lines, "\n", " ")
+    page = np.unique(rows.column("key").to_numpy(), return_inverse=True)[1]
+    articles = len(np.unique(page[pc.not_equal(lines, "").to_numpy(zero_copy_only=False)]))
+    if articles >= SITE_ARTICLES:
+        _, tokens, _, start, text, run = _equal_runs(texts)
+        holders = np.bincount(np.unique(run * len(lines) + page[text]) // len(lines), minlength=len(tokens))
+        edges = np.zeros(len(tokens) + RUN_WORDS, np.int64)
+        found = start[holders[run] >= SITE_SHARE * articles]
+        edges[found] += 1
+        edges[found + RUN_WORDS] -= 1
+        blocks = pc.split_pattern(lines, "\n")
+        inside = np.repeat(np.arange(len(lines)), pc.list_value_length(blocks).to_numpy())
+        sizes = pc.count_substring(blocks.flatten(), " ").to_numpy() + 1
+        common = np.add.reduceat(np.cumsum(edges)[: len(tokens)] > 0, np.cumsum(sizes) - sizes, dtype=np.int64) == sizes
+        gone = common & (2 * np.bincount(inside, sizes * common) <= np.bincount(inside, sizes))[inside]
+        if gone.any():
+            kept = np.split(~gone, np.flatnonzero(np.diff(inside)) + 1)
+            texts = pa.array([" ".join(compress(own, keep)) for own, keep in zip(blocks.to_pylist(), kept, strict=True)], pa.string())
+    return rows.select(["page_id", "url"]).append_column("text", texts)
+
+
 def _site_runs(group: tuple, rows: pa.Table) -> pa.Table:
     """Of the pages of one shard: where runs start that other pages of it hold; the other runs' hashes."""
     pages = rows.column("key").to_numpy()
-    words = [text.split() for text in rows.column("text").to_pylist()]
-    sizes = np.array([len(w) for w in words], np.int64)
-    flat = np.array([word for w in words for word in w], object)
-    if not len(flat):
-        return pa.table({"host": pa.array([], pa.string()), "key": pages[:0], "at": pages[:0], "run": pages[:0]})
-    known, tokens = np.unique(flat.astype(str), return_inverse=True)
-    order, rank = suffix_order(tokens, RUN_WORDS)
-    ends, run_of = np.cumsum(sizes), np.cumsum(common_prefixes(tokens, order, rank, RUN_WORDS) < RUN_WORDS) - 1
-    page = np.searchsorted(ends, order, "right")
-    whole = order + RUN_WORDS <= ends[page]
-    order, page, run_of = order[whole], page[whole], run_of[whole]
-    least, most = np.full(len(flat), len(words)), np.full(len(flat), -1)
+    known, tokens, ends, order, page, run_of = _equal_runs(rows.column("text").combine_chunks())
+    least, most = np.full(len(tokens), len(pages)), np.full(len(tokens), -1)
     np.minimum.at(least, run_of, page)
     np.maximum.at(most, run_of, page)
     shared = least[run_of] < most[run_of]
-    hashed = np.array([int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") for word in known.tolist()], np.uint64)[tokens]
+    hashed = np.array([int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") for word in known.to_pylist()], np.uint64)[tokens]
     run = sum(hashed[order + k] * _PARTS[k] for k in range(RUN_WORDS)) if len(order) else np.empty(0, np.uint64)
     hosts = pa.array([group[0].as_py()] * len(order), pa.string())
-    return pa.table({"host": hosts, "key": pages[page], "at": order - (ends - sizes)[page], "run": np.where(shared, 0, mixed(run).view(np.int64) | 1)})
+    return pa.table({"host": hosts, "key": pages[page], "at": order - np.r_[0, ends][page], "run": np.where(shared, 0, mixed(run).view(np.int64) | 1)})
 
 
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,17 +248,20 @@ def extract_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
     by one space. A null or empty page, or one with nothing but boilerplate, has an empty text. Pages with
     a null url count as one host. Rows with equal page_id and url count as one page given more than once.
     """
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
     kinds = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name != "html")
+    rows = rows.withColumns({"host": host, "key": F.xxhash64("page_id", "url")})
+    large = rows.groupBy("host").agg(F.ceil(F.count("*") / F.lit(shard_pages)).alias("shards")).where("shards > 1")
+    shard = F.pmod("key", F.coalesce("shards", F.lit(1)))
     marked = F.coalesce(F.col("html").rlike(_MARKED), F.lit(True))
-    decided = rows.where(marked).mapInArrow(_parse, f"{kinds}, text string")
-
-    unmarked = rows.where(~marked).mapInArrow(_parse, f"{kinds}, text string").withColumns({
-        "host": F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit("")),
-        "key": F.xxhash64("page_id", "url"),
-    })
-    counts = unmarked.groupBy("host").agg(F.ceil(F.count("*") / F.lit(shard_pages)).alias("shards"))
-    spread = unmarked.select("host", "key", "text").distinct().join(counts, "host").withColumn("shard", F.pmod("key", "shards"))
+    parsed = lambda which: rows.where(which).mapInArrow(_parse, f"{kinds}, host string, key long, text string")
+
+    articles = parsed(marked).join(F.broadcast(large), "host", "left").withColumn("shard", shard)
+    decided = articles.groupBy("host", "shard").applyInArrow(_own_blocks, f"{kinds}, text string")
+
+    unmarked = parsed(~marked).withColumn("text", F.translate("text", "\n", " "))
+    spread = unmarked.select("host", "key", "text").distinct().join(F.broadcast(large), "host", "left").withColumn("shard", shard)
     runs = spread.groupBy("host", "shard").applyInArrow(_site_runs, "host string, key long, at long, run long")
     here = runs.where("run = 0").select("key", "at")
     new = runs.where("run <> 0")

@@ -110,6 +110,22 @@ def test_page_texts(spark):
         assert [got[10 + i] for i in range(8)] == [f"{'abcdefgh'[i] * 9} {i} {'ijklmnop'[i] * 5} end" for i in range(8)]
 
 
+def test_articles_lose_only_what_nearly_all_of_a_host_have(spark):
+    """A notice without a telling class name goes; passages that many articles quote and whole copies stay."""
+    notice = "<div>All readers of this site accept its terms of use</div>"
+    quote = "a saying that half of all the articles quote"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    said = {i: f"{own(i)} {quote}" if i % 2 else own(i) for i in range(30)}
+    rows = [(i, f"http://a.x/{i}", f"<article><p>{own(i)}</p>{notice}{f'<p>{quote}</p>' if i % 2 else ''}</article>") for i in range(30)]
+    rows += [(100 + i, f"http://b.x/{i}", f"<main><p>{own(0)}</p><p>{quote}</p></main>") for i in range(30)]
+    rows += [(200 + i, f"http://c.x/{i}", f"<article><p>{own(i)}</p><p>{quote}</p></article>") for i in range(3)]
+    rows += [rows[1], (300, "http://a.x/", "<article></article>")]
+    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == len(rows)
+    want = said | {100 + i: f"{own(0)} {quote}" for i in range(30)} | {200 + i: f"{own(i)} {quote}" for i in range(3)} | {300: ""}
+    assert {row.page_id: row.text for row in got} == want
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
