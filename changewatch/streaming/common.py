@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changewatch.plans.state import StateStore
 
+#: Rows that one task compares, about.
+TASK_ROWS = 1_000_000
+
 
 def batch_cycle(batch_id: int) -> str:
     """A sortable cycle ID for a micro-batch."""
@@ -56,15 +59,18 @@ def emit_once(
     """Record each key of ``keys`` the first time it appears, with the least ``first_col``.
 
     Keys already recorded by earlier batches add nothing; NULL key parts
-    match NULL. One aggregation over the batch and the stored keys.
+    match NULL. One aggregation over the batch and the stored keys, in as many
+    tasks as their number asks for, as the stored keys only ever grow.
     """
     cycle = batch_cycle(batch_id)
     out_schema = batch.select(*keys, first_col).schema
     known = store.read_extra(name, out_schema, before=cycle).select(*keys, F.lit(1).alias("_known"), F.lit(None).cast(out_schema[first_col].dataType).alias(first_col))
     fresh = batch.select(*keys, F.lit(0).alias("_known"), first_col)
+    rows = fresh.unionByName(known)
+    conf = batch.sparkSession.conf  # of this stream alone
+    conf.set("spark.sql.shuffle.partitions", max(int(conf.get("spark.sql.shuffle.partitions")), 1 + rows.count() // TASK_ROWS))
     new = (
-        fresh.unionByName(known)
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.max("_known").alias("_known"), F.min(first_col).alias(first_col))
         .filter(F.col("_known") == 0)
         .drop("_known")

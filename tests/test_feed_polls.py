@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from changewatch.plans import jobs
+from changewatch.plans.state import StateStore
 from changewatch.sources.catalog import FACT_FEED
-from changewatch.streaming.monitor import stream_first_seen_within
+from changewatch.streaming.common import batch_cycle
+from changewatch.streaming.monitor import stream_first_seen, stream_first_seen_within
 from tests.oracle import assert_same, duck, rows_of_duck, rows_of_spark
 
 HORIZON_SQL = """
@@ -55,3 +57,19 @@ def test_only_the_last_day_is_remembered(spark, tmp_path):
     assert found.count() == 20
     kept = spark.read.parquet(f"{tmp_path}/checkpoint/landings/3")
     assert sorted(int(row.row_pk) for row in kept.collect()) == [23, 24, *range(30, 35)]
+
+
+def test_more_keys_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("changewatch.streaming.common.TASK_ROWS", 100, raising=False)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tasks are not put together
+    store = StateStore(spark, f"{tmp_path}/state")
+    for k in range(2):  # half of the keys have landed before
+        rows = spark.range(1000 * k, 1000 * k + 2000).selectExpr("id AS activityeventkey", f"timestamp_ntz '2025-01-0{k + 1} 00:00:00' AS landed_at")
+        rows.write.mode("append").parquet(f"{tmp_path}/in")
+        found = stream_first_seen(spark, f"{tmp_path}/in", FACT_FEED, store, f"{tmp_path}/checkpoint")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(row.day, row["count"]) for row in found.groupBy(F.dayofmonth("first_landed_at").alias("day")).count().collect()} == {(1, 2000), (2, 1000)}
+    written = spark.read.parquet(f"{tmp_path}/state/first_seen/cycle={batch_cycle(1)}").groupBy(F.input_file_name()).count()
+    assert written.count() == 1 + 4000 // 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
